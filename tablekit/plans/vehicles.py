@@ -205,6 +205,22 @@ class ProfileReport:
     ranking: DataFrame
     top_pairs: DataFrame
 
+    def run_all(self) -> dict[str, list]:
+        """Compute every part of the report; each is bounded by the column count.
+
+        The profile, summary, contingency table, histograms and ranking hold
+        at most a few rows per numeric column, so they are collected as the
+        report's printed sections.
+        """
+        return {
+            "profile": self.profile.collect(),
+            "summary": self.summary.collect(),
+            "gear_by_transmission": self.gear_by_transmission.collect(),
+            "histograms": self.histograms.collect(),
+            "ranking": self.ranking.collect(),
+            "top_pairs": self.top_pairs.collect(),
+        }
+
 
 def profile_spec_sheet(spark: SparkSession, csv_path: str, k: int = 4) -> ProfileReport:
     """End-to-end profiling job: read the CSV sheet, profile it, rank correlations.
