@@ -54,3 +54,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """Keep the first row of each key under ``order`` (e.g. newest fetch)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def newest_id_per_key(df: DataFrame, keys: Sequence[str], id_col: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the ``id_col`` of the row with the largest ``order`` tuple.
+
+    A ``max_by`` aggregation, so partial aggregation runs before the shuffle
+    and only one small row per key and map task crosses it.
+    """
+    best = df.groupBy(*keys).agg(F.max_by(F.col(id_col), F.struct(*order)).alias(id_col))
+    return best.select(id_col)

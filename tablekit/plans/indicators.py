@@ -6,10 +6,11 @@ cleans the text cells into typed values, adds each territory's region and
 produces two reports: the territories at or above a GDP threshold and the mean
 of the largest values per region.
 
-Plan shape: one narrow scan of the pages (the HTML column is read once), a
-window on ``url`` with a per-partition group limit to keep the newest fetch,
-a Python parse per partition (``mapInPandas``) that emits only the three wanted
-columns, built-in expressions for cleaning, and one equi-join with the lookup.
+Plan shape: a Python parse per scan partition (``mapInPandas``) that emits
+only the three wanted columns, so the HTML is never shuffled; a map-side
+combined aggregation over the fetch metadata (no HTML) that picks the newest
+good fetch per URL and a semi-join on its ids; built-in expressions for
+cleaning; and one equi-join with the lookup.
 The join is left to the optimizer: AQE turns it into a broadcast when the
 lookup is small at run time and keeps a shuffle join when it is not.
 """
@@ -37,19 +38,25 @@ CLEAN_COLUMNS = ["release", "page_id", "Country", "GDP", "Year", "Region"]
 REQUIRED_COLUMNS = ["Country", "GDP", "Region", "Year"]
 
 
-def latest_good_fetches(pages: DataFrame) -> DataFrame:
-    """Per URL, the fetch with status 200 and the newest ``fetched_at``.
+def good_pages(pages: DataFrame) -> DataFrame:
+    """Fetches with status 200 as ``page_id, release, html``.
 
-    Ties on ``fetched_at`` go to the larger ``page_id``. Adds ``release``,
-    the URL's ``release`` query parameter.
+    ``release`` is the URL's ``release`` query parameter.
     """
-    good = pages.where(F.col("http_status") == 200)
-    newest = ranking.latest_per_key(
-        good.select("page_id", "url", "fetched_at", "html"),
-        ["url"],
-        [F.col("fetched_at").desc(), F.col("page_id").desc()],
+    return pages.where(F.col("http_status") == 200).select(
+        "page_id", url_query_param(F.col("url"), "release").alias("release"), "html"
+    )
+
+
+def newest_good_fetch_ids(pages: DataFrame) -> DataFrame:
+    """Per URL, the ``page_id`` of its status-200 fetch with the newest ``fetched_at``.
+
+    Ties on ``fetched_at`` go to the larger ``page_id``. Reads only the small
+    fetch metadata columns, never the HTML, and aggregates map-side first.
+    """
+    return ranking.newest_id_per_key(
+        pages.where(F.col("http_status") == 200), ["url"], "page_id", ["fetched_at", "page_id"]
     )
-    return newest.select("page_id", url_query_param(F.col("url"), "release").alias("release"), "html")
 
 
 def page_table_text(pages: DataFrame) -> DataFrame:
@@ -90,8 +97,14 @@ def enrich_with_region(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def clean_and_enrich(pages: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Raw pages and lookup payloads to ``release, page_id, Country, GDP, Year, Region``."""
-    typed = clean_rows(page_table_text(latest_good_fetches(pages)))
+    """Raw pages and lookup payloads to ``release, page_id, Country, GDP, Year, Region``.
+
+    The HTML is parsed where it is scanned, so it never crosses a shuffle;
+    the rows of the newest good fetch per URL are then kept by a semi-join
+    with the ids chosen from the fetch metadata.
+    """
+    text = page_table_text(good_pages(pages)).join(newest_good_fetch_ids(pages), "page_id", "left_semi")
+    typed = clean_rows(text)
     enriched = enrich_with_region(typed, region_lookup(payloads))
     return enriched.select(*CLEAN_COLUMNS)
 

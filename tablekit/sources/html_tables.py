@@ -292,13 +292,27 @@ def _columns_of_batches(
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over all task slots when the input has fewer splits than slots.
+
+    Parsing costs CPU per byte, so a scan of a few large row groups would
+    parse on a few cores. Large inputs already arrive in many splits and pass
+    through unchanged (no shuffle); only a small input is spread round-robin.
+    """
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
+
+
 def extract_cells(pages: DataFrame, css_token: str = "wikitable") -> DataFrame:
     """One row per body cell of the first ``css_token`` table of each page.
 
     ``pages`` needs ``page_id`` and ``html`` columns. Parsing runs per
-    partition in Arrow batches; pages are never regrouped.
+    partition in Arrow batches; pages are not regrouped by key.
     """
-    return pages.select("page_id", "html").mapInPandas(_cells_of_batches(css_token), CELL_SCHEMA)
+    narrow = spread_for_parsing(pages.select("page_id", "html"))
+    return narrow.mapInPandas(_cells_of_batches(css_token), CELL_SCHEMA)
 
 
 def extract_columns(
@@ -321,9 +335,8 @@ def extract_columns(
         + [StructField("row_idx", IntegerType())]
         + [StructField(n, StringType()) for n in names]
     )
-    return pages.select("page_id", *carry, "html").mapInPandas(
-        _columns_of_batches(css_token, paths, names, list(carry)), schema
-    )
+    narrow = spread_for_parsing(pages.select("page_id", *carry, "html"))
+    return narrow.mapInPandas(_columns_of_batches(css_token, paths, names, list(carry)), schema)
 
 
 def select_header_paths(cells: DataFrame, paths: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:

@@ -28,8 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablekit.functions.text import url_query_param
-from tablekit.operators import ranking
 from tablekit.plans import indicators as I
 from tablekit.sources.catalog import fresh_path, read_table
 from tablekit.sources.region_lookup import region_lookup
@@ -53,9 +51,12 @@ def _stored(spark: SparkSession, root: str, part: str, before: int | None = None
     return df
 
 
-def _newest_good(batch: DataFrame) -> DataFrame:
-    good = batch.where(F.col("http_status") == 200).select("url", "page_id", "fetched_at", "html")
-    return ranking.latest_per_key(good, ["url"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+def _newest_good_versions(batch: DataFrame) -> DataFrame:
+    """Per URL in the batch, ``url, page_id, fetched_at`` of its newest good fetch (no HTML)."""
+    good = batch.where(F.col("http_status") == 200)
+    order = F.struct("fetched_at", "page_id")
+    best = good.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at"), order).alias("v"))
+    return best.select("url", "v.page_id", "v.fetched_at")
 
 
 def _newer_than_stored(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -64,20 +65,23 @@ def _newer_than_stored(candidates: DataFrame, stored: DataFrame | None) -> DataF
         return candidates
     best = stored.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
     cand_key = F.struct(F.col("c.fetched_at"), F.col("c.page_id"))
-    beaten = candidates.alias("c").join(
+    return candidates.alias("c").join(
         best.alias("b"), (F.col("c.url") == F.col("b.url")) & (F.col("b.best") >= cand_key), "left_anti"
     )
-    return beaten
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lookup: DataFrame) -> None:
-    """Upsert one micro-batch of page fetches into the stored log under ``root``."""
-    newer = _newer_than_stored(_newest_good(batch), _stored(spark, root, "versions", before=batch_id))
-    newer = newer.withColumn("release", url_query_param(F.col("url"), "release")).persist()
+    """Upsert one micro-batch of page fetches into the stored log under ``root``.
+
+    The version choice reads only fetch metadata; the HTML is parsed where
+    the batch is read and only the rows of new versions are kept.
+    """
+    stored = _stored(spark, root, "versions", before=batch_id)
+    newer = _newer_than_stored(_newest_good_versions(batch), stored).persist()
     try:
         newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(_batch_folder(root, "versions", batch_id))
-        typed = I.clean_rows(I.page_table_text(newer.select("page_id", "release", "html")))
-        rows = I.enrich_with_region(typed, lookup).select(*I.CLEAN_COLUMNS)
+        text = I.page_table_text(I.good_pages(batch)).join(newer.select("page_id"), "page_id", "left_semi")
+        rows = I.enrich_with_region(I.clean_rows(text), lookup).select(*I.CLEAN_COLUMNS)
         rows.write.mode("overwrite").parquet(_batch_folder(root, "rows", batch_id))
     finally:
         newer.unpersist()
