@@ -197,7 +197,9 @@ def load_history(snapshots: DataFrame, path: str) -> DataFrame:
         key = F.concat_ws("-", F.col("year").cast("string"), F.col("quarter").cast("string"))
         fresh = fresh.where(~key.isin([f"{y}-{q}" for y, q in done]))
     (
-        fresh.repartition("year", "quarter")
+        # Rows stay spread over the tasks of the key aggregation; sorting within
+        # each task keeps one open file per task, and no period lands on one task.
+        fresh.sortWithinPartitions("year", "quarter")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "quarter")

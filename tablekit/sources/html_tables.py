@@ -246,6 +246,8 @@ def _cells_of_batches(css_token: str):
                         cols.append(c)
                         heads.append(headers[c] if c < len(headers) else [])
                         vals.append(value)
+            if not ids:
+                continue  # an empty batch has no rows to hand back
             yield pd.DataFrame(
                 {"page_id": ids, "row_idx": rows, "col_idx": cols, "header": heads, "value": vals},
                 columns=["page_id", "row_idx", "col_idx", "header", "value"],
@@ -283,6 +285,8 @@ def _columns_of_batches(
                     out["row_idx"].append(r)
                     for n, p in zip(names, positions):
                         out[n].append(line[p] if p < len(line) else None)
+            if not out["page_id"]:
+                continue  # an empty batch has no rows to hand back
             yield pd.DataFrame(out, columns=["page_id", *carry, "row_idx", *names])
 
     return run
