@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.sources.catalog import checkpointed
+
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """``UPDATE t SET a = x, b = y WHERE p`` as one projection."""
@@ -53,7 +55,7 @@ def dense_ids(
     # monotonically_increasing_id = (partition id << 33) + position in partition
     local = local.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
     if checkpoint:
-        local = local.checkpoint(eager=True)
+        local = checkpointed(local)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

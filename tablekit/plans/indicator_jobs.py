@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 
 from tablekit.operators.changes import dense_ids
 from tablekit.plans import indicators as I
-from tablekit.sources.catalog import fresh_name, fresh_path
+from tablekit.sources.catalog import checkpointed, fresh_name, fresh_path
 
 RECORD_SCHEMA = StructType(
     [
@@ -111,7 +111,7 @@ def etl_to_table(pages: DataFrame, payloads: DataFrame, table: str, path: str,
     """
     spark = pages.sparkSession
     create_table_if_absent(spark, table, path)
-    cleaned = I.clean_and_enrich(pages, payloads).checkpoint(eager=True)
+    cleaned = checkpointed(I.clean_and_enrich(pages, payloads))
     violations = I.not_null_gate(cleaned)
     accepted = I.passing_batches(cleaned)
     # One scalar: the largest id stored before this run.

@@ -69,24 +69,43 @@ def page_table_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def drop_total_row(rows: DataFrame, label: str = TOTAL_ROW_LABEL) -> DataFrame:
+    """Remove summary rows whose Country is exactly ``label`` (NULL Country stays)."""
+    return rows.where(~F.col("Country").eqNullSafe(F.lit(label)))
+
+
+def drop_missing_markers(rows: DataFrame, columns=("GDP_text", "Year_text"),
+                         marker: str = MISSING_MARKER) -> DataFrame:
+    """Remove rows where any listed text column is exactly the missing marker."""
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & ~F.col(c).eqNullSafe(F.lit(marker))
+    return rows.where(keep)
+
+
+def typed_values(rows: DataFrame) -> DataFrame:
+    """GDP text to a double in millions (``,`` removed) and Year text to an integer.
+
+    Footnote markers such as ``[n 1]`` are removed from the year first. Text
+    that does not parse fails the job.
+    """
+    gdp_millions = strict_cast(F.regexp_replace("GDP_text", ",", ""), "double", "GDP")
+    year = strict_cast(strip_footnote_markers(F.col("Year_text")), "bigint", "Year")
+    return rows.withColumns({"GDP_millions": gdp_millions, "Year": year})
+
+
 def clean_rows(text_rows: DataFrame) -> DataFrame:
     """Drop total and incomplete rows, then type GDP (billions) and Year.
 
     Bad numeric text fails the job rather than turning into NULL.
     """
-    kept = text_rows.where(
-        ~F.col("Country").eqNullSafe(F.lit(TOTAL_ROW_LABEL))
-        & ~F.col("GDP_text").eqNullSafe(F.lit(MISSING_MARKER))
-        & ~F.col("Year_text").eqNullSafe(F.lit(MISSING_MARKER))
-    )
-    gdp_millions = strict_cast(F.regexp_replace("GDP_text", ",", ""), "double", "GDP")
-    year = strict_cast(strip_footnote_markers(F.col("Year_text")), "bigint", "Year")
-    return kept.select(
+    typed = typed_values(drop_missing_markers(drop_total_row(text_rows)))
+    return typed.select(
         "page_id",
         "release",
         "Country",
-        millions_to_billions(gdp_millions).alias("GDP"),
-        year.alias("Year"),
+        millions_to_billions(F.col("GDP_millions")).alias("GDP"),
+        "Year",
     )
 
 
@@ -96,15 +115,19 @@ def enrich_with_region(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(dim, "Country", "left")
 
 
-def clean_and_enrich(pages: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Raw pages and lookup payloads to ``release, page_id, Country, GDP, Year, Region``.
+def latest_text_rows(pages: DataFrame) -> DataFrame:
+    """Text cells of the wanted columns for the newest good fetch of every URL.
 
     The HTML is parsed where it is scanned, so it never crosses a shuffle;
     the rows of the newest good fetch per URL are then kept by a semi-join
     with the ids chosen from the fetch metadata.
     """
-    text = page_table_text(good_pages(pages)).join(newest_good_fetch_ids(pages), "page_id", "left_semi")
-    typed = clean_rows(text)
+    return page_table_text(good_pages(pages)).join(newest_good_fetch_ids(pages), "page_id", "left_semi")
+
+
+def clean_and_enrich(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Raw pages and lookup payloads to ``release, page_id, Country, GDP, Year, Region``."""
+    typed = clean_rows(latest_text_rows(pages))
     enriched = enrich_with_region(typed, region_lookup(payloads))
     return enriched.select(*CLEAN_COLUMNS)
 

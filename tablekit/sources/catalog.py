@@ -8,6 +8,7 @@ new sub-folder, so runs never clash and nothing is deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +29,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     On a cluster this is a distributed file system path visible to every
-    executor. It is read from the session and never invented here.
+    executor, read from the session (``spark.checkpoint.dir``). Only a
+    local-mode session without the setting gets a new temporary folder, set
+    as its checkpoint folder; a cluster session without it is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(e.g. sparkContext.setCheckpointDir) before running jobs that write"
-        )
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)  # so DataFrame.checkpoint() uses the same folder
+        return root.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablekit-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; set it to a shared folder visible to all "
+        "executors before running jobs that write"
+    )
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, with its lineage cut.
+
+    Later stages read the saved rows, so a lost executor costs a re-read, not
+    a recomputation of everything before this point.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
