@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.changes import dense_ids
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -35,36 +37,76 @@ def column_profile(df: DataFrame) -> DataFrame:
     ).select(F.col("position").cast("int"), "column", "dtype", F.col("non_null").cast("long"))
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact quantiles of every column, ``(column, p, value)``, linear interpolation.
+
+    For ``n`` non-null values sorted ascending, quantile ``p`` sits at rank
+    ``h = (n - 1) * p`` and is ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``.
+    No column's values are gathered in one task: all values get global
+    positions from one range-partitioned sort on ``(column, x)``, and only the
+    two positions per quantile and column are picked out, by a join with a
+    table of ``len(columns) * len(probs) * 2`` rows (broadcast; its size is
+    fixed by the arguments).
+    """
+    numbered = dense_ids(_long_values(df, columns), "__at", [F.col("column"), F.col("x")], 0)
+    spans = numbered.groupBy("column").agg(F.min("__at").alias("start"), F.count(F.lit(1)).alias("n"))
+    p_list = F.array(*[F.lit(float(p)) for p in probs])
+    targets = spans.select("column", "start", "n", F.explode(p_list).alias("p")).withColumn(
+        "h", (F.col("n") - 1) * F.col("p")
+    )
+    ends = targets.select(
+        "column", "p", (F.col("h") - F.floor("h")).alias("frac"),
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("side"), (F.col("start") + F.floor("h")).cast("long").alias("__at")),
+            F.struct(F.lit("hi").alias("side"), (F.col("start") + F.ceil("h")).cast("long").alias("__at")),
+        )).alias("e"),
+    ).select("column", "p", "frac", "e.side", "e.__at")
+    picked = numbered.join(F.broadcast(ends), ["column", "__at"])
+    pairs = picked.groupBy("column", "p").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("x"))).alias("lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("x"))).alias("hi"),
+        F.first("frac").alias("frac"),
+    )
+    return pairs.select("column", "p", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each column.
 
-    ``exact=True`` uses ``percentile`` (linear interpolation between the
-    neighbouring ranks); its per-column state holds one entry per distinct
-    value. ``exact=False`` uses the bounded ``percentile_approx`` sketch,
-    which returns values present in the column within ``1/accuracy`` rank
-    error, for columns with very many distinct values.
+    ``exact=True`` computes quartiles with :func:`exact_quantiles` (a
+    distributed sort; linear interpolation between neighbouring ranks).
+    ``exact=False`` uses the bounded ``percentile_approx`` sketch in the same
+    single pass as the moments; it returns values present in the column
+    within ``1/accuracy`` rank error.
     """
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, QUARTILES, accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
+    q = (lambda i: f"q{i}[0], q{i}[1], q{i}[2]") if not exact else (lambda i: "NULL, NULL, NULL")
     rows = ", ".join(
-        f"'{c}', n{i}, mean{i}, std{i}, min{i}, q{i}[0], q{i}[1], q{i}[2], max{i}"
-        for i, c in enumerate(columns)
+        f"'{c}', n{i}, mean{i}, std{i}, min{i}, {q(i)}, max{i}" for i, c in enumerate(columns)
     )
     out = one.select(
         F.expr(f"stack({len(columns)}, {rows}) AS (column, count, mean, std, min, q25, q50, q75, max)")
     )
+    if exact:
+        qs = exact_quantiles(df, columns, QUARTILES).groupBy("column").agg(
+            *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+              for p, name in zip(QUARTILES, ["q25", "q50", "q75"])]
+        )
+        # Both sides hold one row per column.
+        out = out.drop("q25", "q50", "q75").join(F.broadcast(qs), "column", "left")
     return out.select(
         "column",
         F.col("count").cast("long"),

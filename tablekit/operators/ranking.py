@@ -14,12 +14,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.numeric import mean_half_up
+from tablekit.operators.changes import dense_ids
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
 
 
 def rank_in_group(df: DataFrame, groups: Sequence[str], value: str, name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1 + number of rows in the group with a larger ``value``."""
-    w = Window.partitionBy(*groups).orderBy(F.col(value).desc())
-    return df.withColumn(name, F.rank().over(w))
+    """Add ``name`` = 1 + number of rows in the group with a larger ``value``.
+
+    Equal to ``rank() OVER (PARTITION BY groups ORDER BY value DESC)`` (NULL
+    values rank last, a NULL group is a group), but no group is gathered into
+    one task: the rows get global positions from a range-partitioned sort on
+    ``(groups, value desc)``, so a large group spans many tasks. A row's rank
+    is then the first position of its ``(group, value)`` run minus the first
+    position of its group, plus one; both firsts come from map-side combined
+    aggregates joined back on their keys.
+    """
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).desc_nulls_last()]
+    numbered = dense_ids(df, "__gpos", order, 0)
+    keys = list(groups) + [value]
+    firsts = numbered.groupBy(*keys).agg(F.min("__gpos").alias("__v0"))
+    starts = numbered.groupBy(*groups).agg(F.min("__gpos").alias("__g0"))
+    a = numbered.alias("a")
+    v = firsts.alias("v")
+    with_value = a.join(v, _null_safe_on(a, v, keys)).select("a.*", "v.__v0")
+    g = starts.alias("g")
+    w = with_value.alias("w")
+    ranked = w.join(g, _null_safe_on(w, g, groups)).select("w.*", "g.__g0")
+    return ranked.withColumn(name, (F.col("__v0") - F.col("__g0") + 1).cast("int")).drop("__gpos", "__v0", "__g0")
 
 
 def top_n_mean_with_ties(df: DataFrame, groups: Sequence[str], value: str, n: int, name: str) -> DataFrame:
@@ -28,7 +55,10 @@ def top_n_mean_with_ties(df: DataFrame, groups: Sequence[str], value: str, n: in
     The mean is exact on decimals (``value`` has two decimal places), then
     rounded to two places. Sorted by the mean, largest first.
     """
-    ranked = rank_in_group(df, groups, value, "__rank").where(F.col("__rank") <= n)
+    # A window rank: the literal bound lets Catalyst keep only the top ranks
+    # of each group per task before the shuffle (WindowGroupLimit).
+    w = Window.partitionBy(*groups).orderBy(F.col(value).desc())
+    ranked = df.withColumn("__rank", F.rank().over(w)).where(F.col("__rank") <= n)
     out = ranked.groupBy(*groups).agg(
         mean_half_up(F.col(value).cast("decimal(20,2)")).alias(name)
     )
