@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.numeric import millions_to_billions, strict_cast
 from tablekit.functions.text import strip_footnote_markers, url_query_param
 from tablekit.operators import ranking
-from tablekit.sources.catalog import read_table
+from tablekit.sources.catalog import checkpointed, read_table
 from tablekit.sources.html_tables import extract_cells, extract_columns
 from tablekit.sources.region_lookup import region_lookup
 
@@ -149,8 +149,13 @@ def top_n_mean_with_ties(cleaned: DataFrame, n: int = 5, value_col: str = "GDP")
 
 
 def rank_in_group(cleaned: DataFrame) -> DataFrame:
-    """Every cleaned row with its GDP rank inside its release and region."""
-    return ranking.rank_in_group(cleaned, ["release", "Region"], "GDP", "Rank_Per_Region").withColumn(
+    """Every cleaned row with its GDP rank inside its release and region.
+
+    The cleaned rows are saved once first: the distributed ranking reads its
+    input several times (sampling for the range sort, then the sort), and the
+    rows come from parsing HTML.
+    """
+    return ranking.rank_in_group(checkpointed(cleaned), ["release", "Region"], "GDP", "Rank_Per_Region").withColumn(
         "Rank_Per_Region", F.col("Rank_Per_Region").cast("int")
     )
 
