@@ -141,9 +141,11 @@ def surrogate_ids(cleaned: DataFrame, last_id: int = 1000) -> DataFrame:
     """Dense ids after ``last_id`` for the rows of pages passing the NULL gate.
 
     Insertion order: GDP descending, then release, Country, page_id (the
-    remaining columns only separate rows that are otherwise equal).
+    remaining columns only separate rows that are otherwise equal). The
+    cleaned rows are saved once, since the gate and the range sort read them
+    several times.
     """
-    accepted = I.passing_batches(cleaned)
+    accepted = I.passing_batches(checkpointed(cleaned))
     order = [
         F.col("GDP").desc(), F.col("release"), F.col("Country"), F.col("page_id"),
         F.col("Year"), F.col("Region"),
