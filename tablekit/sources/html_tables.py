@@ -1,8 +1,10 @@
 """Extract HTML tables from a table of fetched pages.
 
-Each page is parsed on the executors with the standard library's
-``html.parser`` inside ``mapInPandas``; nothing passes through the Spark
-driver. The parser takes the first ``<table>`` whose class attribute holds a
+Each page is parsed on the executors inside ``mapInPandas``; nothing passes
+through the Spark driver. A single regular expression splits the page into
+tags and text (comments, declarations and the raw text of ``script`` and
+``style`` elements handled as a browser would); entities are decoded in text
+and attribute values. The parser takes the first ``<table>`` whose class attribute holds a
 given token, expands ``rowspan``/``colspan`` into a full grid, reads the
 leading all-``<th>`` rows as a multi-level header and returns the body cells.
 
@@ -23,7 +25,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -52,7 +54,61 @@ def _span(value: str | None) -> int:
     return n if n > 0 else 1
 
 
-class _FirstTableParser(HTMLParser):
+# One token per match: comment, declaration or processing instruction (all
+# skipped), an element with raw text content, a start or end tag, or text.
+_TOKENS = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>"
+    r"|<(script|style)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?:</\1\s*>|\Z)"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|([^<]+|<)",
+    re.S | re.I,
+)
+_ATTRS = re.compile(r"""([^\s=/>][^\s=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def _attributes(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTRS.finditer(text):
+        name = m.group(1).lower()
+        if name == "/":
+            continue
+        value = next((v for v in m.group(2, 3, 4) if v is not None), None)
+        out.append((name, unescape(value) if value and "&" in value else value))
+    return out
+
+
+def _feed(parser: "_FirstTableParser", page_html: str) -> None:
+    """Drive ``parser`` with the tags and text of ``page_html``; stop once it is done."""
+    for m in _TOKENS.finditer(page_html):
+        if parser.done:
+            return
+        text = m.group(7)
+        if text is not None:
+            parser.handle_data(unescape(text) if "&" in text else text)
+            continue
+        raw_tag = m.group(1)
+        if raw_tag is not None:
+            tag = raw_tag.lower()
+            parser.handle_starttag(tag, _attributes(m.group(2)))
+            if m.group(3):
+                parser.handle_data(m.group(3))
+            parser.handle_endtag(tag)
+            continue
+        tag = m.group(5)
+        if tag is None:
+            continue  # comment or declaration
+        tag = tag.lower()
+        if m.group(4):
+            parser.handle_endtag(tag)
+            continue
+        attrs_text = m.group(6)
+        parser.handle_starttag(tag, _attributes(attrs_text))
+        if attrs_text.rstrip().endswith("/"):
+            parser.handle_endtag(tag)
+
+
+class _FirstTableParser:
     """Collects the rows of the first table carrying ``css_token``.
 
     Rows are lists of ``(is_header, text, rowspan, colspan)`` tuples. Nested
@@ -60,7 +116,6 @@ class _FirstTableParser(HTMLParser):
     """
 
     def __init__(self, css_token: str) -> None:
-        super().__init__(convert_charrefs=True)
         self.css_token = css_token
         self.rows: list[list[tuple[bool, str, int, int]]] = []
         self.found = False
@@ -153,8 +208,7 @@ def parse_first_table(
     if not page_html:
         return None
     parser = _FirstTableParser(css_token)
-    parser.feed(page_html)
-    parser.close()
+    _feed(parser, page_html)
     if not parser.found:
         return None
     parser._close_row()
