@@ -47,9 +47,16 @@ _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 def _span(value: str | None) -> int:
+    """A ``rowspan``/``colspan`` value; anything but a positive integer counts as 1."""
+    if value is None:
+        return 1
+    text = value.strip()
+    if text.isdecimal() and text.isascii():
+        n = int(text)
+        return n if n > 0 else 1
     try:
-        n = int(str(value).strip())
-    except (TypeError, ValueError):
+        n = int(text)
+    except ValueError:
         return 1
     return n if n > 0 else 1
 
@@ -83,6 +90,11 @@ def _feed(parser: "_FirstTableParser", page_html: str) -> None:
     for m in _TOKENS.finditer(page_html):
         if parser.done:
             return
+        if not parser.found:
+            # Before the wanted table only a <table> start tag can matter.
+            if m.group(5) is not None and not m.group(4) and m.group(5).lower() == "table":
+                parser.handle_starttag("table", _attributes(m.group(6)))
+            continue
         text = m.group(7)
         if text is not None:
             parser.handle_data(unescape(text) if "&" in text else text)
