@@ -67,3 +67,20 @@ def test_page_without_wanted_path_gives_no_rows(spark):
     pages = spark.createDataFrame([(1, PAGE)], "page_id BIGINT, html STRING")
     cols = extract_columns(pages, [("No", "Such")], ["x"])
     assert cols.count() == 0
+
+
+def test_markup_edge_cases():
+    # Made-up page for the test: decoy tables inside a comment and a script,
+    # then the real table written with uppercase tags and mixed attribute quoting.
+    page = (
+        '<!-- <table class="wikitable"><tr><td>comment</td></tr></table> -->'
+        "<script>var s = '<table class=\"wikitable\"><tr><td>script</td></tr></table>';</script>"
+        "<TABLE CLASS='x wikitable'>"
+        "<TR><TH>A</TH><TH colspan=2>B</TH></TR>"
+        "<tr><td>1<br/>2</td><td rowspan='x'>p &lt; q</td><td style='display: NONE'>hidden</td></tr>"
+        "</TABLE>"
+    )
+    headers, body = parse_first_table(page)
+    assert headers == [["A"], ["B"], ["B"]]
+    # A hidden cell is not displayed, so it is not part of the row at all.
+    assert body == [["12", "p < q"]]
