@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.numeric import mean_half_up
 from tablekit.functions.text import like_ascii_ci
+from tablekit.operators.pairs import pairs_within_groups
 from tablekit.sources.catalog import read_table
 
 CUSTOMER_COLUMNS = (
@@ -554,20 +555,22 @@ def self_join_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An equi-join on ``(City, Company)`` with the inequality as a residual
     condition; NULL keys never match. The output is quadratic in the size of
-    each (city, company) group by definition; AQE splits skewed join keys.
+    each (city, company) group by definition, so groups above a size bound
+    are salted and their pairs produced by several tasks.
     """
-    c = _t(spark, base_dir, "customers").where(F.col("City").isNotNull() & F.col("Company").isNotNull())
-    a = c.select(
-        F.col("CustomerId").alias("id_1"), F.col("FirstName").alias("name_1"), "City", "Company"
-    )
-    b = c.select(
-        F.col("CustomerId").alias("id_2"),
-        F.col("FirstName").alias("name_2"),
-        F.col("City").alias("b_city"),
-        F.col("Company").alias("b_company"),
+    c = _t(spark, base_dir, "customers").select("CustomerId", "FirstName", "City", "Company")
+    return pairs_within_groups(
+        c,
+        ["City", "Company"],
+        "CustomerId",
+        [F.col("a.CustomerId").alias("id_1"), F.col("a.FirstName").alias("name_1")],
+        [
+            F.col("b.CustomerId").alias("id_2"),
+            F.col("b.FirstName").alias("name_2"),
+            F.col("a.City").alias("City"),
+            F.col("a.Company").alias("Company"),
+        ],
     )
-    cond = (a["City"] == b["b_city"]) & (a["Company"] == b["b_company"]) & (a["id_1"] != b["id_2"])
-    return a.join(b, cond).select("id_1", "name_1", "id_2", "name_2", "City", "Company")
 
 
 IN_SUBQUERY_SQL = "SELECT * FROM customers WHERE CustomerId IN (SELECT CustomerId FROM invoices)"
