@@ -17,7 +17,7 @@ lookup is small at run time and keeps a shuffle join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.numeric import millions_to_billions, strict_cast
@@ -186,6 +186,27 @@ def passing_batches(cleaned: DataFrame, batch_col: str = "page_id",
     return cleaned.join(bad, batch_col, "left_anti")
 
 
+def release_revisions(cleaned: DataFrame) -> DataFrame:
+    """Per territory and release, its GDP next to the same territory's previous release.
+
+    One value per (Country, release): the largest GDP of its cleaned rows. The
+    previous release is the nearest earlier one in which the territory appears
+    (releases are ``YYYY-MM`` text, so text order is time order). The window
+    runs per territory, which holds one row per release, so no group is large.
+    """
+    per_release = cleaned.where(F.col("Country").isNotNull() & F.col("GDP").isNotNull()).groupBy(
+        "Country", "release"
+    ).agg(F.max("GDP").alias("GDP"))
+    w = Window.partitionBy("Country").orderBy("release")
+    return per_release.select(
+        "Country",
+        "release",
+        "GDP",
+        F.lag("release").over(w).alias("prev_release"),
+        F.lag("GDP").over(w).alias("prev_GDP"),
+    ).withColumn("change", F.col("GDP") - F.col("prev_GDP"))
+
+
 # --- entry points over a folder of input tables ------------------------------------
 
 
@@ -233,6 +254,11 @@ def rank_in_group_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_in_group(cleaned_from(spark, base_dir))
 
 
+def gdp_release_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GDP of every territory per release with its change since the previous release."""
+    return release_revisions(cleaned_from(spark, base_dir))
+
+
 def not_null_gate_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per page, NULL counts of the required columns of its cleaned rows."""
     return not_null_gate(cleaned_from(spark, base_dir))

@@ -849,3 +849,32 @@ def named_total(spark: SparkSession, base_dir: str) -> DataFrame:
     _t(spark, base_dir, "tracks").createOrReplaceTempView("tracks")
     name = register_total_bytes(spark)
     return spark.sql(f"SELECT CAST({name}() AS BIGINT) AS total_bytes")
+
+
+# --- reports over cleaned data ---------------------------------------------------------
+
+SALES_BY_COUNTRY_YEAR_SQL = """
+SELECT BillingCountry, year(InvoiceDate)::INT AS year, sum(Total) AS revenue, count(*) AS invoices
+FROM (SELECT DISTINCT InvoiceId, BillingCountry, InvoiceDate, Total FROM invoices)
+GROUP BY BillingCountry, year(InvoiceDate)
+"""
+
+
+def distinct_invoices(invoices: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per InvoiceId: repeated deliveries of an invoice are exact copies.
+
+    Only the wanted columns are carried through the de-duplicating shuffle.
+    """
+    return invoices.select("InvoiceId", *columns).dropDuplicates(["InvoiceId"])
+
+
+def sales_by_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and invoice count per billing country and calendar year, copies removed.
+
+    The de-duplication shuffles on InvoiceId (unique apart from copies, so no
+    hot key); the report then aggregates map-side before its own shuffle.
+    """
+    inv = distinct_invoices(_t(spark, base_dir, "invoices"), ["BillingCountry", "InvoiceDate", "Total"])
+    return inv.groupBy("BillingCountry", F.year("InvoiceDate").alias("year")).agg(
+        F.sum("Total").alias("revenue"), F.count(F.lit(1)).alias("invoices")
+    )

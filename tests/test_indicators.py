@@ -110,3 +110,19 @@ def test_not_null_gate(spark):
     gate = {(r.page_id, r.column): r.violations for r in I.not_null_gate(df).collect()}
     assert gate[(1, "Region")] == 1 and gate[(2, "Region")] == 0 and gate[(1, "GDP")] == 0
     assert [r.Country for r in I.passing_batches(df).collect()] == ["C"]
+
+
+def test_release_revisions(spark):
+    rows = [
+        ("2022-04", 1, "A", 10.0, 2022, "Asia"), ("2022-10", 2, "A", 12.0, 2022, "Asia"),
+        ("2022-10", 2, "A", 11.0, 2022, "Asia"), ("2023-04", 3, "A", 15.5, 2023, "Asia"),
+        ("2022-10", 2, "B", 7.0, 2022, None), ("2023-04", 3, None, 1.0, 2023, None),
+    ]
+    df = spark.createDataFrame(rows, "release STRING, page_id BIGINT, Country STRING, GDP DOUBLE, Year BIGINT, Region STRING")
+    got = {(r.Country, r.release): (r.GDP, r.prev_release, r.prev_GDP, r.change) for r in I.release_revisions(df).collect()}
+    assert got == {
+        ("A", "2022-04"): (10.0, None, None, None),
+        ("A", "2022-10"): (12.0, "2022-04", 10.0, 2.0),
+        ("A", "2023-04"): (15.5, "2022-10", 12.0, 3.5),
+        ("B", "2022-10"): (7.0, None, None, None),
+    }
