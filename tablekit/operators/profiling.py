@@ -166,17 +166,21 @@ def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) ->
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, diagonal included.
 
-    Pairwise-complete rows (``corr`` skips a row when either value is NULL);
-    NULL, never an error, for fewer than two rows or a constant column. All
-    pairs come from one global aggregation pass: partial co-moments per task,
-    one small final merge, then ``stack`` to long form.
+    Pairwise-complete rows; NULL (never an error) when fewer than two rows
+    or a constant column: ``corr`` would raise a division by zero under ANSI
+    mode, so r is ``try_divide`` of the co-moments ``regr_sxy`` and
+    ``sqrt(regr_sxx * regr_syy)``. All pairs come from one global aggregation
+    pass (partial co-moments per task, one small final merge), then ``stack``.
     """
     x = {c: F.col(c).cast("double") for c in columns}
     aggs = []
     for i, a in enumerate(columns):
-        aggs.append(F.when(F.var_samp(x[a]) > 0, F.lit(1.0)).alias(f"d{i}"))
+        aggs.append(F.when(F.regr_sxx(x[a], x[a]) > 0, F.lit(1.0)).alias(f"d{i}"))
     for i, j in combinations(range(len(columns)), 2):
-        aggs.append(F.corr(x[columns[i]], x[columns[j]]).alias(f"p{i}_{j}"))
+        a, b = columns[i], columns[j]
+        sxy = F.regr_sxy(x[b], x[a])
+        denom = F.sqrt(F.regr_sxx(x[b], x[a]) * F.regr_syy(x[b], x[a]))
+        aggs.append(F.try_divide(sxy, denom).alias(f"p{i}_{j}"))
     one = df.agg(*aggs)
     rows = []
     for i, a in enumerate(columns):

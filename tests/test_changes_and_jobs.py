@@ -87,3 +87,24 @@ def test_table_job_appends_on_rerun(spark, data_root):
     assert len(ids) == 2 * n1 and sorted(ids) == list(range(1, 2 * n1 + 1))
     nulls = r2.table.where(F.col("Region").isNull() | F.col("GDP_USD_billion").isNull()).count()
     assert nulls == 0
+
+
+def test_not_in_is_null_aware(spark):
+    from tablekit.plans import store
+
+    # Made-up tables for the test: one invoice has no customer id.
+    base = tempfile.mkdtemp(prefix="store-")
+    customers = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "CustomerId BIGINT, FirstName STRING")
+    customers.write.parquet(os.path.join(base, "customers.parquet"))
+    invoices = spark.createDataFrame([(10, 1), (11, 1)], "InvoiceId BIGINT, CustomerId BIGINT")
+    invoices.write.parquet(os.path.join(base, "invoices.parquet"))
+    assert sorted(r.CustomerId for r in store.not_in_subquery(spark, base).collect()) == [2, 3]
+    assert sorted(r.CustomerId for r in store.in_subquery(spark, base).collect()) == [1]
+
+    with_null = tempfile.mkdtemp(prefix="store-")
+    customers.write.parquet(os.path.join(with_null, "customers.parquet"))
+    spark.createDataFrame([(10, 1), (12, None)], "InvoiceId BIGINT, CustomerId BIGINT").write.parquet(
+        os.path.join(with_null, "invoices.parquet")
+    )
+    assert store.not_in_subquery(spark, with_null).count() == 0  # NOT IN (..., NULL) is never true
+    assert sorted(r.CustomerId for r in store.in_subquery(spark, with_null).collect()) == [1]

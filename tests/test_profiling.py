@@ -92,3 +92,12 @@ def test_csv_round_trip(spark, cars):
     back = read_spec_csv(spark, path)
     assert back.schema == SPEC_SCHEMA
     assert back.exceptAll(cars).count() == 0 and cars.exceptAll(back).count() == 0
+
+
+def test_correlation_of_constant_or_tiny_columns_is_null(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, None), (3.0, 5.0, 2.0)], "a DOUBLE, c DOUBLE, d DOUBLE")
+    m = {(r.col_a, r.col_b): r.r for r in P.correlation_matrix(df, ["a", "c", "d"]).collect()}
+    assert m[("a", "c")] is None and m[("c", "c")] is None  # constant column, no error
+    assert m[("a", "d")] == pytest.approx(1.0) and m[("a", "a")] == 1.0
+    one = spark.createDataFrame([(1.0, 2.0)], "a DOUBLE, b DOUBLE")
+    assert all(r.r is None for r in P.correlation_matrix(one, ["a", "b"]).collect())
