@@ -19,6 +19,12 @@ from tablekit.operators.changes import dense_ids
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def measure(name: str) -> Column:
+    """A numeric column as a double, with NaN read as a missing value (NULL)."""
+    x = F.col(name).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
 def _stack(pairs: Sequence[tuple[str, str]], out_cols: str) -> Column:
     """``stack`` of (label, expression-string) pairs to rows of ``out_cols``."""
     body = ", ".join(f"'{label}', {expr}" for label, expr in pairs)
@@ -82,7 +88,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
     """
     aggs = []
     for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
+        x = measure(c)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
@@ -116,7 +122,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, x)`` for every non-null value, by ``unpivot`` (no shuffle)."""
-    casted = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    casted = df.select(*[measure(c).alias(c) for c in columns])
     return casted.unpivot([], list(columns), "column", "x").where(F.col("x").isNotNull())
 
 
@@ -172,7 +178,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``sqrt(regr_sxx * regr_syy)``. All pairs come from one global aggregation
     pass (partial co-moments per task, one small final merge), then ``stack``.
     """
-    x = {c: F.col(c).cast("double") for c in columns}
+    x = {c: measure(c) for c in columns}
     aggs = []
     for i, a in enumerate(columns):
         aggs.append(F.when(F.regr_sxx(x[a], x[a]) > 0, F.lit(1.0)).alias(f"d{i}"))
@@ -223,8 +229,8 @@ def pair_points(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             F.struct(
                 F.lit(a).alias("col_a"),
                 F.lit(b).alias("col_b"),
-                F.col(a).cast("double").alias("x"),
-                F.col(b).cast("double").alias("y"),
+                measure(a).alias("x"),
+                measure(b).alias("y"),
             )
             for a, b in pairs
         ]

@@ -101,3 +101,11 @@ def test_correlation_of_constant_or_tiny_columns_is_null(spark):
     assert m[("a", "d")] == pytest.approx(1.0) and m[("a", "a")] == 1.0
     one = spark.createDataFrame([(1.0, 2.0)], "a DOUBLE, b DOUBLE")
     assert all(r.r is None for r in P.correlation_matrix(one, ["a", "b"]).collect())
+
+
+def test_nan_counts_as_missing(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,), (None,)], "a DOUBLE")
+    r = P.describe_numeric(df, ["a"]).collect()[0]
+    assert (r["count"], r["mean"], r["max"], r.q50) == (2, 2.0, 3.0, 2.0)
+    h = P.column_histograms(df, ["a"], 2).collect()
+    assert sum(x["count"] for x in h) == 2
