@@ -108,3 +108,17 @@ def test_not_in_is_null_aware(spark):
     )
     assert store.not_in_subquery(spark, with_null).count() == 0  # NOT IN (..., NULL) is never true
     assert sorted(r.CustomerId for r in store.in_subquery(spark, with_null).collect()) == [1]
+
+
+def test_json_records_round_trip_keeps_nulls(spark):
+    rows = [("2024-04", 1, "Émeraude", 12.5, 2024, None), ("2024-04", 1, "A&B", 1.0, 2024, "Asia")]
+    df = spark.createDataFrame(rows, J.RECORD_SCHEMA)
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "records")
+    J.write_json_records(df, path)
+    J.write_json_records(df, path)  # overwrite, not append
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == 2
+    assert any('"Region":null' in line for line in lines)
+    assert any("Émeraude" in line for line in lines)  # written as is, not escaped
+    back = J.read_json_records(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
