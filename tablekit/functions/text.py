@@ -15,15 +15,39 @@ def ascii_lower(c: Column) -> Column:
     return F.translate(c, _UPPER, _LOWER)
 
 
-def like_ascii_ci(c: Column, pattern: str) -> Column:
+def _case_variants(prefix: str, limit: int) -> list[str] | None:
+    """Every spelling of ``prefix`` with its ASCII letters in either case, or None past ``limit``."""
+    out = [""]
+    for ch in prefix:
+        forms = {ch.lower(), ch.upper()} if ch.isascii() and ch.isalpha() else {ch}
+        out = [v + f for v in out for f in sorted(forms)]
+        if len(out) > limit:
+            return None
+    return out
+
+
+def like_ascii_ci(c: Column, pattern: str, max_prefix_variants: int = 8) -> Column:
     """SQL ``LIKE`` that ignores ASCII letter case and has no escape character.
 
     ``%`` matches any run of characters and ``_`` exactly one. Non-ASCII
     letters compare exactly (Spark's ``ilike`` would fold them too), and a
     backslash in the pattern is a literal character.
+
+    When the pattern starts with a short literal prefix, the condition also
+    carries the implied ``startswith`` over the prefix's case variants. That
+    part is pushed into the Parquet scan (row groups whose value range holds
+    no variant are skipped); the result is unchanged.
     """
     folded = pattern.translate(_ASCII_FOLD).replace("\\", "\\\\")
-    return ascii_lower(c).like(folded)
+    cond = ascii_lower(c).like(folded)
+    cut = min([i for i in (pattern.find("%"), pattern.find("_")) if i >= 0], default=len(pattern))
+    variants = _case_variants(pattern[:cut], max_prefix_variants) if cut > 0 else None
+    if variants:
+        prefix_ok = c.startswith(variants[0])
+        for v in variants[1:]:
+            prefix_ok = prefix_ok | c.startswith(v)
+        cond = prefix_ok & cond
+    return cond
 
 
 def strip_footnote_markers(c: Column) -> Column:
