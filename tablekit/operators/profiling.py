@@ -76,16 +76,28 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return pairs.select("column", "p", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
 
 
+# Up to this many non-null values per column, exact quartiles use the single
+# pass ``percentile`` aggregate, whose state holds at most one entry per value.
+EXACT_IN_MEMORY_VALUES = 100_000
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 10000, in_memory_values: int = EXACT_IN_MEMORY_VALUES) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each column.
 
-    ``exact=True`` computes quartiles with :func:`exact_quantiles` (a
-    distributed sort; linear interpolation between neighbouring ranks).
-    ``exact=False`` uses the bounded ``percentile_approx`` sketch in the same
-    single pass as the moments; it returns values present in the column
+    ``exact=True`` interpolates linearly between neighbouring ranks. The
+    non-null counts are measured first: when no column has more than
+    ``in_memory_values`` values, ``percentile`` computes the quartiles in the
+    same pass as the moments (its state is bounded by that count); otherwise
+    :func:`exact_quantiles` uses a distributed sort, so no column's values are
+    held by one task. ``exact=False`` uses the bounded ``percentile_approx``
+    sketch in the moments pass; it returns values present in the column
     within ``1/accuracy`` rank error.
     """
+    in_pass = not exact
+    if exact:
+        counts = df.agg(*[F.count(measure(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        in_pass = max((counts[i] or 0 for i in range(len(columns))), default=0) <= in_memory_values
     aggs = []
     for i, c in enumerate(columns):
         x = measure(c)
@@ -96,17 +108,18 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-        if not exact:
-            aggs.append(F.percentile_approx(x, QUARTILES, accuracy).alias(f"q{i}"))
+        if in_pass:
+            q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
+            aggs.append(q.alias(f"q{i}"))
     one = df.agg(*aggs)
-    q = (lambda i: f"q{i}[0], q{i}[1], q{i}[2]") if not exact else (lambda i: "NULL, NULL, NULL")
+    q = (lambda i: f"q{i}[0], q{i}[1], q{i}[2]") if in_pass else (lambda i: "NULL, NULL, NULL")
     rows = ", ".join(
         f"'{c}', n{i}, mean{i}, std{i}, min{i}, {q(i)}, max{i}" for i, c in enumerate(columns)
     )
     out = one.select(
         F.expr(f"stack({len(columns)}, {rows}) AS (column, count, mean, std, min, q25, q50, q75, max)")
     )
-    if exact:
+    if not in_pass:
         qs = exact_quantiles(df, columns, QUARTILES).groupBy("column").agg(
             *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
               for p, name in zip(QUARTILES, ["q25", "q50", "q75"])]

@@ -7,6 +7,7 @@ reads a spec sheet CSV and reports the most correlated measure pairs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,6 +199,7 @@ class ProfileReport:
     """Everything the profiling job produces over one spec sheet."""
 
     specs: DataFrame
+    matrix: DataFrame
     profile: DataFrame
     summary: DataFrame
     gear_by_transmission: DataFrame
@@ -205,21 +207,28 @@ class ProfileReport:
     ranking: DataFrame
     top_pairs: DataFrame
 
-    def run_all(self) -> dict[str, list]:
+    def run_all(self, parallel: int = 6) -> dict[str, list]:
         """Compute every part of the report; each is bounded by the column count.
 
         The profile, summary, contingency table, histograms and ranking hold
         at most a few rows per numeric column, so they are collected as the
-        report's printed sections.
+        report's printed sections. The cached spec table and correlation
+        matrix are filled once first; the sections are independent jobs over
+        them and are submitted together, so their fixed costs overlap.
         """
-        return {
-            "profile": self.profile.collect(),
-            "summary": self.summary.collect(),
-            "gear_by_transmission": self.gear_by_transmission.collect(),
-            "histograms": self.histograms.collect(),
-            "ranking": self.ranking.collect(),
-            "top_pairs": self.top_pairs.collect(),
+        self.specs.count()
+        self.matrix.count()
+        parts = {
+            "profile": self.profile,
+            "summary": self.summary,
+            "gear_by_transmission": self.gear_by_transmission,
+            "histograms": self.histograms,
+            "ranking": self.ranking,
+            "top_pairs": self.top_pairs,
         }
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(df.collect) for name, df in parts.items()}
+            return {name: f.result() for name, f in futures.items()}
 
 
 def profile_spec_sheet(spark: SparkSession, csv_path: str, k: int = 4) -> ProfileReport:
@@ -233,6 +242,7 @@ def profile_spec_sheet(spark: SparkSession, csv_path: str, k: int = 4) -> Profil
     matrix = P.correlation_matrix(specs, NUMERIC_COLUMNS).persist()
     return ProfileReport(
         specs=specs,
+        matrix=matrix,
         profile=P.column_profile(specs),
         summary=P.describe_numeric(specs, NUMERIC_COLUMNS, exact=True),
         gear_by_transmission=P.crosstab(specs, "gear", "am", TRANSMISSION_VALUES),

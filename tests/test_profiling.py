@@ -109,3 +109,11 @@ def test_nan_counts_as_missing(spark):
     assert (r["count"], r["mean"], r["max"], r.q50) == (2, 2.0, 3.0, 2.0)
     h = P.column_histograms(df, ["a"], 2).collect()
     assert sum(x["count"] for x in h) == 2
+
+
+def test_exact_quartiles_same_in_memory_and_distributed(cars):
+    small = {r.column: tuple(r)[1:] for r in P.describe_numeric(cars, NUMERIC_COLUMNS).collect()}
+    big = {r.column: tuple(r)[1:] for r in P.describe_numeric(cars, NUMERIC_COLUMNS, in_memory_values=0).collect()}
+    assert small.keys() == big.keys()
+    for c in small:
+        assert small[c] == pytest.approx(big[c], nan_ok=True), c
