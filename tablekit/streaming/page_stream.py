@@ -17,8 +17,17 @@ same rows: a restart neither loses nor repeats rows.
 
 The current table is a view: per URL, the rows of its newest stored version.
 A newer fetch of a URL replaces that URL's rows even when the new page yields
-no rows (the version row records it). :func:`compact` folds the log into one
-snapshot when the number of batch folders grows.
+no rows (the version row records it).
+
+So that reads do not grow with the whole history of the stream, every
+``snapshot_every``-th batch also writes a snapshot under
+``snapshots/upto=<id>``: the newest version per URL and only its rows, as of
+that batch. A marker under ``snapshot_index/upto=<id>`` is written last, so
+only complete snapshots are used. Reads take the newest complete snapshot
+plus the batch folders after it (pruned by the ``batch`` partition column).
+A replayed batch whose snapshot is already marked leaves it alone; one whose
+snapshot was cut short writes it again from the same input.
+:func:`compact` exports the current table as one Parquet folder.
 """
 
 from __future__ import annotations
@@ -33,6 +42,7 @@ from tablekit.sources.catalog import fresh_path, read_table
 from tablekit.sources.region_lookup import region_lookup
 
 VERSION_COLUMNS = ["url", "page_id", "fetched_at"]
+SNAPSHOT_EVERY = 16
 ROW_SCHEMA = "release STRING, page_id BIGINT, Country STRING, GDP DOUBLE, Year BIGINT, Region STRING"
 
 
@@ -40,6 +50,28 @@ def _batch_folder(root: str, part: str, batch_id: int) -> str:
     return f"{root}/{part}/batch={batch_id}"
 
 
+def _newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The largest batch id < ``before`` with a complete snapshot, from the marker folders."""
+    index = _stored(spark, root, "snapshot_index")
+    if index is None:
+        return None
+    if before is not None:
+        index = index.where(F.col("upto") < before)
+    return index.agg(F.max("upto")).first()[0]
+
+
+def _log(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
+    """Stored ``part`` as of batches < ``before``: newest snapshot plus the batch folders after it."""
+    batches = _stored(spark, root, part, before)
+    upto = _newest_snapshot(spark, root, before)
+    if upto is None:
+        return None if batches is None else batches.drop("batch")
+    snapshot = spark.read.parquet(f"{root}/snapshots/upto={upto}/{part}")
+    if batches is None:
+        return snapshot
+    return snapshot.unionByName(batches.where(F.col("batch") > upto).drop("batch"))
+
+
 def _stored(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
     """The rows of all batch folders of ``part`` (optionally only batches < ``before``)."""
     try:
@@ -59,6 +91,12 @@ def _newest_good_versions(batch: DataFrame) -> DataFrame:
     return best.select("url", "v.page_id", "v.fetched_at")
 
 
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    """Per URL, ``url, page_id, fetched_at`` of its newest stored version."""
+    best = versions.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    return best.select("url", "best.page_id", "best.fetched_at")
+
+
 def _newer_than_stored(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Candidates whose (fetched_at, page_id) beats the newest stored version of their URL."""
     if stored is None:
@@ -70,13 +108,45 @@ def _newer_than_stored(candidates: DataFrame, stored: DataFrame | None) -> DataF
     )
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, lookup: DataFrame) -> None:
+def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[DataFrame, DataFrame] | None:
+    """(newest version per URL, its rows) as of batches < ``before``; None before any batch."""
+    versions = _log(spark, root, "versions", before)
+    rows = _log(spark, root, "rows", before)
+    if versions is None or rows is None:
+        return None
+    winners = _newest_versions(versions)
+    return winners, rows.join(winners.select("page_id"), "page_id", "left_semi").select(*I.CLEAN_COLUMNS)
+
+
+def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Fold the log up to and including ``batch_id`` into one snapshot, then mark it complete."""
+    index = _stored(spark, root, "snapshot_index")
+    if index is not None and index.where(F.col("upto") == batch_id).limit(1).count() > 0:
+        return  # written before this batch was replayed; its input has not changed
+    winners, rows = _state(spark, root, before=batch_id + 1)
+    folder = f"{root}/snapshots/upto={batch_id}"
+    winners.write.mode("overwrite").parquet(f"{folder}/versions")
+    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    spark.range(1).select(F.lit(True).alias("complete")).write.mode("overwrite").parquet(
+        f"{root}/snapshot_index/upto={batch_id}"
+    )
+
+
+def process_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    root: str,
+    lookup: DataFrame,
+    snapshot_every: int = SNAPSHOT_EVERY,
+) -> None:
     """Upsert one micro-batch of page fetches into the stored log under ``root``.
 
     The version choice reads only fetch metadata; the HTML is parsed where
-    the batch is read and only the rows of new versions are kept.
+    the batch is read and only the rows of new versions are kept. Every
+    ``snapshot_every``-th batch also folds the log into a snapshot.
     """
-    stored = _stored(spark, root, "versions", before=batch_id)
+    stored = _log(spark, root, "versions", before=batch_id)
     newer = _newer_than_stored(_newest_good_versions(batch), stored).persist()
     try:
         newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(_batch_folder(root, "versions", batch_id))
@@ -85,6 +155,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
         rows.write.mode("overwrite").parquet(_batch_folder(root, "rows", batch_id))
     finally:
         newer.unpersist()
+    if (batch_id + 1) % snapshot_every == 0:
+        _write_snapshot(spark, root, batch_id)
 
 
 def start_ingest(
@@ -95,13 +167,15 @@ def start_ingest(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in folder ``pages_dir``.
 
     ``file_glob`` keeps only matching file names (e.g. one table's file in a
     folder of several). ``root`` keeps the stream checkpoint, the region
     lookup and the stored log; starting again with the same ``root`` resumes
-    from saved progress.
+    from saved progress. ``snapshot_every`` sets how many batches pass
+    between snapshots of the log.
     """
     lookup_path = f"{root}/lookup"
     if _stored(spark, root, "lookup") is None:
@@ -119,7 +193,7 @@ def start_ingest(
     stream = reader.parquet(pages_dir)
 
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: process_batch(spark, df, batch_id, root, lookup)
+        lambda df, batch_id: process_batch(spark, df, batch_id, root, lookup, snapshot_every)
     ).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -127,13 +201,10 @@ def start_ingest(
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
     """The kept table: per URL, the rows of its newest stored version."""
-    versions = _stored(spark, root, "versions")
-    rows = _stored(spark, root, "rows")
-    if versions is None or rows is None:
+    state = _state(spark, root)
+    if state is None:
         return spark.createDataFrame([], ROW_SCHEMA)
-    best = versions.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
-    winners = best.select(F.col("best.page_id").alias("page_id"))
-    return rows.join(winners, "page_id", "left_semi").select(*I.CLEAN_COLUMNS)
+    return state[1]
 
 
 def compact(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -54,6 +54,48 @@ def test_stream_equals_batch_after_restart(spark, data_root):
     assert versions.select("batch").distinct().count() == 3
 
 
+def test_snapshots_keep_the_same_table(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    table = pq.read_table(f"{base}/gdp_pages.parquet")
+    # Oldest fetches first this time, so later batches replace stored versions.
+    order = pc.sort_indices(table, sort_keys=[("fetched_at", "ascending"), ("page_id", "ascending")])
+    table = table.take(order)
+    n = table.num_rows
+    incoming = tempfile.mkdtemp(prefix="pages-in-")
+    cuts = [0, n // 4, n // 2, 3 * n // 4, n]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(4)]
+    payloads = spark.read.parquet(f"{base}/region_payloads.parquet")
+    root = tempfile.mkdtemp(prefix="stream-root-")
+
+    for i in range(2):
+        pq.write_table(parts[i], os.path.join(incoming, f"part-{i}.parquet"))
+    S.start_ingest(spark, incoming, payloads, root, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    assert S._newest_snapshot(spark, root) == 1
+    for i in range(2, 4):
+        pq.write_table(parts[i], os.path.join(incoming, f"part-{i}.parquet"))
+    S.start_ingest(spark, incoming, payloads, root, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    assert S._newest_snapshot(spark, root) == 3
+    assert S._newest_snapshot(spark, root, before=3) == 1
+
+    want = _bag(I.cleaned_from(spark, base))
+    assert _bag(S.current_rows(spark, root)) == want
+    # The newest snapshot alone already holds the whole table.
+    assert _bag(spark.read.parquet(f"{root}/snapshots/upto=3/rows")) == want
+    # A snapshot is one version row per url.
+    snap = spark.read.parquet(f"{root}/snapshots/upto=3/versions")
+    assert snap.count() == snap.select("url").distinct().count()
+    # Asking again for a marked snapshot keeps it as it is.
+    S._write_snapshot(spark, root, 3)
+    assert _bag(S.current_rows(spark, root)) == want
+    # The snapshot before the last batch matches a fold of batches 0..2 alone.
+    unfolded = spark.read.parquet(f"{root}/rows").where("batch <= 2").drop("batch")
+    versions = spark.read.parquet(f"{root}/versions").where("batch <= 2").drop("batch")
+    winners = S._newest_versions(versions).select("page_id")
+    two = unfolded.join(winners, "page_id", "left_semi").select(*I.CLEAN_COLUMNS)
+    _, folded = S._state(spark, root, before=3)
+    assert _bag(folded) == _bag(two)
+
+
 def test_newer_fetch_without_table_replaces_rows(spark):
     # Made-up pages for the test: the same url fetched twice; the newer fetch
     # is a moved page with no table, so the url keeps no rows.
