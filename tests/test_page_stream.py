@@ -94,6 +94,12 @@ def test_snapshots_keep_the_same_table(spark, data_root):
     two = unfolded.join(winners, "page_id", "left_semi").select(*I.CLEAN_COLUMNS)
     _, folded = S._state(spark, root, before=3)
     assert _bag(folded) == _bag(two)
+    # A snapshot cut short (folders written, no completion marker) is never read.
+    spark.createDataFrame([], S.ROW_SCHEMA).select(*I.CLEAN_COLUMNS).write.parquet(
+        f"{root}/snapshots/upto=5/rows"
+    )
+    assert S._newest_snapshot(spark, root) == 3
+    assert _bag(S.current_rows(spark, root)) == want
 
 
 def test_newer_fetch_without_table_replaces_rows(spark):
