@@ -13,36 +13,47 @@ import numpy as np
 
 def _words_at(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one number (zeros past the end)."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    out = np.zeros(len(text), np.uint64)
-    for k in range(8):
-        out = out << np.uint64(8) | padded[k : k + len(text)]
+    out = np.concatenate([text, np.zeros(7, np.uint8)]).astype(np.uint64)
+    for span in (1, 2, 4):
+        out = out[:-span] << np.uint64(8 * span) | out[span:]
     return out
 
 
 def _sort_directly(starts: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` by their suffixes' first ``depth`` bytes, eight at a time; only ties are looked at again."""
-    at = lambda i, d: np.where(i + d < len(words), words[np.minimum(i + d, len(words) - 1)], 0)
-    order = starts[np.argsort(at(starts, 0), kind="stable")]
-    key = at(order, 0)
-    group = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]])) if len(order) else key
+    """``starts`` by their suffixes' first ``depth`` bytes, eight at a time.
+
+    Only suffixes tied so far are looked at again, and of those only groups
+    whose next bytes differ are sorted.
+    """
+    if not len(starts):
+        return starts
+    padded = np.concatenate([words, np.zeros(depth + 8, np.uint64)])
+    order = starts[np.argsort(words[starts])]
+    key = words[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])  # where a group of ties begins
+    tied = np.arange(len(order))
     for d in range(8, depth, 8):
-        same = np.concatenate([group[1:] == group[:-1], [False]]) if len(order) else np.zeros(0, bool)
-        tied = np.flatnonzero(same | np.concatenate([[False], same[:-1]])) if len(order) else []
+        begins = new[tied]
+        tied = tied[~(begins & np.append(begins[1:], True))]
         if not len(tied):
             break
-        key = at(order[tied], d)
-        by = np.lexsort((key, group[tied]))
-        order[tied], key, old = order[tied][by], key[by], group[tied][by]
-        first = np.concatenate([[True], (old[1:] != old[:-1]) | (key[1:] != key[:-1])])
-        group[tied] = tied[np.maximum.accumulate(np.where(first, np.arange(len(tied)), 0))] + len(words)
-        # groups only have to differ from their neighbours and keep their order
-        group = np.cumsum(np.concatenate([[0], group[1:] != group[:-1]]))
+        group, key = np.cumsum(new[tied]), padded[order[tied] + d]
+        differs = np.zeros(group[-1] + 1, bool)
+        differs[group[1:][(key[1:] != key[:-1]) & ~new[tied[1:]]]] = True
+        mixed = np.flatnonzero(differs[group])
+        if len(mixed):
+            places, group, key = tied[mixed], group[mixed], key[mixed]
+            by = np.lexsort((key, group))
+            order[places], key = order[places][by], key[by]
+            new[places[1:]] |= key[1:] != key[:-1]
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """All positions of ``text`` (uint8), ordered by at least the first ``depth`` bytes of their suffixes."""
+def suffix_array(text: np.ndarray, depth: int, words: np.ndarray | None = None) -> np.ndarray:
+    """All positions of ``text`` (uint8), ordered by at least the first ``depth`` bytes of their suffixes.
+
+    ``words`` may pass on the result of ``_words_at``.
+    """
     n = len(text)
     if not n:
         return np.zeros(0, np.int64)
@@ -50,7 +61,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     decided = np.where(change != 0, np.arange(n), n)
     following = np.minimum.accumulate(decided[::-1])[::-1]
     smaller = change[following] > 0
-    words = _words_at(text)
+    words = _words_at(text) if words is None else words
     direct = _sort_directly(np.flatnonzero(smaller), words, depth + 8)
     ends = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -83,9 +94,9 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.nda
     Neighbours in suffix order are compared; the common prefix of two suffixes
     is the least of those between them, so no pair is missed.
     """
-    order = suffix_array(text, length)
-    order = order[starts[order]]
     words = _words_at(text)
+    order = suffix_array(text, length, words)
+    order = order[starts[order]]
     alive = np.arange(max(0, len(order) - 1))
     offsets = [*range(0, length - 7, 8), length - 8]
     for d in offsets:
