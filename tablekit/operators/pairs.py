@@ -1,11 +1,10 @@
 """Pairs of different rows that share a key, spread over tasks even for hot keys.
 
-A self equi-join emits ``k * (k - 1)`` pairs for a key held by ``k`` rows, so
-one hot key would put quadratic work into a single task. Keys held by more
-than ``rows_per_task`` rows are salted: their left rows are split into
-``ceil(k / rows_per_task)`` buckets by a hash of the row id, and their right
-rows are copied once per bucket, so every task joins at most about
-``rows_per_task`` left rows of a key. Other keys join unchanged (one bucket).
+A self equi-join emits ``k * (k - 1)`` pairs for a key held by ``k`` rows, so one
+hot key would put quadratic work into a single task. Here the pairs of a key form
+a grid: its rows are hashed into ``ceil(k / side)`` slices, and a cell of the grid
+holds the pairs of one slice with another, about ``side * side`` of them however
+large the group is. Small groups have one cell.
 """
 
 from __future__ import annotations
@@ -15,22 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The hot-key table has at most (rows / rows_per_task) entries; beyond this
-# many it is left to the planner instead of being broadcast.
-MAX_BROADCAST_HOT_KEYS = 1_000_000
 
-
-def salt_buckets(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """``df`` with ``__buckets``: 1 for ordinary keys, ``ceil(k / rows_per_task)`` for hot keys."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > rows_per_task).select(
-        *keys, F.ceil(F.col("__n") / rows_per_task).cast("int").alias("__buckets")
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df.withColumn("__buckets", F.lit(1))
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    return df.join(side, list(keys), "left").withColumn("__buckets", F.coalesce("__buckets", F.lit(1)))
+def with_grid(df: DataFrame, keys: Sequence[str], id_col: str, side: int) -> DataFrame:
+    """``df`` with ``__slices``, the slices of the row's key, and ``__slice``, the row's own."""
+    sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("__slices"))
+    return df.join(sizes, list(keys)).withColumn("__slice", F.pmod(F.xxhash64(id_col), F.col("__slices")).cast("int"))
 
 
 def pairs_within_groups(
@@ -39,7 +27,7 @@ def pairs_within_groups(
     id_col: str,
     left: Sequence[Column],
     right: Sequence[Column],
-    rows_per_task: int = 50_000,
+    side: int = 1_000,
 ) -> DataFrame:
     """All ordered pairs (A, B) of rows with equal ``keys`` and different ``id_col``.
 
@@ -48,16 +36,11 @@ def pairs_within_groups(
     NULL key never pair.
     """
     keys = list(keys)
-    has_keys = F.lit(True)
-    for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    kept = df.where(has_keys)
-    tagged = salt_buckets(kept, keys, rows_per_task)
-    a = tagged.withColumn("__salt", F.pmod(F.xxhash64(F.col(id_col)), F.col("__buckets"))).alias("a")
-    b = tagged.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1))).alias("b")
-    on = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys + ["__salt"]]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
-    cond = cond & (F.col(f"a.{id_col}") != F.col(f"b.{id_col}"))
+    sliced = with_grid(df.dropna(subset=keys), keys, id_col, side)
+    others = F.explode(F.sequence(F.lit(0), F.col("__slices") - 1))
+    a = sliced.withColumn("__i", F.col("__slice")).withColumn("__j", others).alias("a")
+    b = sliced.withColumn("__j", F.col("__slice")).withColumn("__i", others).alias("b")
+    cond = F.col(f"a.{id_col}") != F.col(f"b.{id_col}")
+    for k in [*keys, "__i", "__j"]:
+        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
     return a.join(b, cond).select(*left, *right)

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.changes import dense_ids
+from tablekit.sources.catalog import checkpointed
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -48,56 +48,45 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
     For ``n`` non-null values sorted ascending, quantile ``p`` sits at rank
     ``h = (n - 1) * p`` and is ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``.
-    No column's values are gathered in one task: all values get global
-    positions from one range-partitioned sort on ``(column, x)``, and only the
-    two positions per quantile and column are picked out, by a join with a
-    table of ``len(columns) * len(probs) * 2`` rows (broadcast; its size is
-    fixed by the arguments).
+    Equal values are counted first, so a value that most rows share is one
+    row from then on. Running counts over the range-partitioned distinct values
+    give each value the ranks it holds, and the two ranks per quantile and
+    column are looked up by a join with a table of ``len(columns) * len(probs)
+    * 2`` rows (broadcast; its size is fixed by the arguments).
     """
-    numbered = dense_ids(_long_values(df, columns), "__at", [F.col("column"), F.col("x")], 0)
-    spans = numbered.groupBy("column").agg(F.min("__at").alias("start"), F.count(F.lit(1)).alias("n"))
-    p_list = F.array(*[F.lit(float(p)) for p in probs])
-    targets = spans.select("column", "start", "n", F.explode(p_list).alias("p")).withColumn(
-        "h", (F.col("n") - 1) * F.col("p")
+    counted = _long_values(df, columns).groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+    placed = checkpointed(
+        counted.orderBy("column", "x")
+        .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id())
     )
-    ends = targets.select(
-        "column", "p", (F.col("h") - F.floor("h")).alias("frac"),
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), (F.col("start") + F.floor("h")).cast("long").alias("__at")),
-            F.struct(F.lit("hi").alias("side"), (F.col("start") + F.ceil("h")).cast("long").alias("__at")),
-        )).alias("e"),
-    ).select("column", "p", "frac", "e.side", "e.__at")
-    picked = numbered.join(F.broadcast(ends), ["column", "__at"])
-    pairs = picked.groupBy("column", "p").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("x"))).alias("lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("x"))).alias("hi"),
-        F.first("frac").alias("frac"),
+    # One row per partition and column; few enough for a single ordered window.
+    parts = placed.groupBy("column", "part").agg(F.sum("n").alias("n"))
+    before = Window.partitionBy("column").orderBy("part")
+    offsets = parts.select("column", "part", (F.sum("n").over(before) - F.col("n")).alias("offset"))
+    within = Window.partitionBy("column", "part").orderBy("at")
+    ranked = placed.withColumn("upto", F.sum("n").over(within)).join(F.broadcast(offsets), ["column", "part"]).select(
+        "column", "x", (F.col("offset") + F.col("upto") - F.col("n")).alias("first"), (F.col("offset") + F.col("upto")).alias("end"))
+    h = (F.col("total") - 1) * F.col("p")
+    targets = (
+        parts.groupBy("column").agg(F.sum("n").alias("total"))
+        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .select("column", "p", (h - F.floor(h)).alias("frac"), F.floor(h).alias("lo"), F.ceil(h).alias("hi"))
     )
-    return pairs.select("column", "p", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
+    ranks = targets.select("column", "p", "frac", "lo", F.explode(F.array("lo", "hi")).alias("rank"))
+    picked = ranked.join(F.broadcast(ranks), "column").where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end")))
+    lo, hi = F.min("x"), F.max("x")
+    return picked.groupBy("column", "p", "frac").agg(lo.alias("a"), hi.alias("b")).select(
+        "column", "p", (F.col("a") + F.col("frac") * (F.col("b") - F.col("a"))).alias("value"))
 
 
-# Up to this many non-null values per column, exact quartiles use the single
-# pass ``percentile`` aggregate, whose state holds at most one entry per value.
-EXACT_IN_MEMORY_VALUES = 100_000
-
-
-def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
-                     accuracy: int = 10000, in_memory_values: int = EXACT_IN_MEMORY_VALUES) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each column.
 
-    ``exact=True`` interpolates linearly between neighbouring ranks. The
-    non-null counts are measured first: when no column has more than
-    ``in_memory_values`` values, ``percentile`` computes the quartiles in the
-    same pass as the moments (its state is bounded by that count); otherwise
-    :func:`exact_quantiles` uses a distributed sort, so no column's values are
-    held by one task. ``exact=False`` uses the bounded ``percentile_approx``
-    sketch in the moments pass; it returns values present in the column
-    within ``1/accuracy`` rank error.
+    ``exact=True`` interpolates linearly between neighbouring ranks
+    (:func:`exact_quantiles`). ``exact=False`` uses the bounded
+    ``percentile_approx`` sketch in the moments pass; it returns values present
+    in the column within ``1/accuracy`` rank error.
     """
-    in_pass = not exact
-    if exact:
-        counts = df.agg(*[F.count(measure(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        in_pass = max((counts[i] or 0 for i in range(len(columns))), default=0) <= in_memory_values
     aggs = []
     for i, c in enumerate(columns):
         x = measure(c)
@@ -108,18 +97,17 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True,
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-        if in_pass:
-            q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
-            aggs.append(q.alias(f"q{i}"))
+        if not exact:
+            aggs.append(F.percentile_approx(x, QUARTILES, accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
-    q = (lambda i: f"q{i}[0], q{i}[1], q{i}[2]") if in_pass else (lambda i: "NULL, NULL, NULL")
+    q = (lambda i: f"q{i}[0], q{i}[1], q{i}[2]") if not exact else (lambda i: "NULL, NULL, NULL")
     rows = ", ".join(
         f"'{c}', n{i}, mean{i}, std{i}, min{i}, {q(i)}, max{i}" for i, c in enumerate(columns)
     )
     out = one.select(
         F.expr(f"stack({len(columns)}, {rows}) AS (column, count, mean, std, min, q25, q50, q75, max)")
     )
-    if not in_pass:
+    if exact:
         qs = exact_quantiles(df, columns, QUARTILES).groupBy("column").agg(
             *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
               for p, name in zip(QUARTILES, ["q25", "q50", "q75"])]
@@ -266,14 +254,18 @@ def value_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pair_counts(df, keys).orderBy(F.col("count").desc(), *keys)
 
 
-def crosstab(df: DataFrame, row: str, col: str, values: Sequence) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, most_columns: int = 200) -> DataFrame:
     """Contingency table of ``row`` by ``col`` with 0 in empty cells.
 
-    One column ``<col>_<value>`` per listed value; rows with a NULL key are
-    left out. One grouped aggregate of conditional counts (no pivot pass to
-    discover the values).
+    One column ``<col>_<value>`` per value present, in order; rows with a NULL
+    key are left out. More than ``most_columns`` values raise an error.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    values = [r[0] for r in kept.select(col).distinct().orderBy(col).limit(most_columns + 1).collect()]
+    if len(values) > most_columns:
+        raise ValueError(f"{col} has more than {most_columns} values, too many for columns")
+    if not values:
+        return kept.select(row).distinct()
     return kept.groupBy(row).agg(
         *[F.count_if(F.col(col) == F.lit(v)).cast("long").alias(f"{col}_{v}") for v in values]
     )

@@ -80,12 +80,6 @@ def top_n_mean_exact(df: DataFrame, groups: Sequence[str], value: str, n: int, n
     return top.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key under ``order`` (e.g. newest fetch)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
 def newest_id_per_key(df: DataFrame, keys: Sequence[str], id_col: str, order: Sequence[str]) -> DataFrame:
     """Per key, the ``id_col`` of the row with the largest ``order`` tuple.
 

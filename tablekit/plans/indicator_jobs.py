@@ -20,11 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from tablekit.operators.changes import dense_ids
 from tablekit.plans import indicators as I
-from tablekit.sources.catalog import checkpointed, fresh_name, fresh_path
+from tablekit.sources.catalog import checkpointed, fresh_name, fresh_path, path_exists
 
 RECORD_SCHEMA = StructType(
     [
@@ -72,6 +71,12 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType = RECOR
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
+def _stored_report(report: DataFrame, path: str) -> DataFrame:
+    """A report computed now, kept as JSON records beside the job's output, and read back."""
+    write_json_records(report, path)
+    return read_json_records(report.sparkSession, path, report.schema)
+
+
 def etl_to_json(pages: DataFrame, payloads: DataFrame, out_path: str,
                 threshold: float = 100.0, n: int = 5) -> JsonEtlResult:
     """Extract, clean and enrich; overwrite JSON records; read back; report."""
@@ -80,8 +85,8 @@ def etl_to_json(pages: DataFrame, payloads: DataFrame, out_path: str,
     records = read_json_records(spark, out_path)
     return JsonEtlResult(
         records=records,
-        threshold=I.threshold_report(records, threshold),
-        top_means=I.top_n_mean_exact(records, n),
+        threshold=_stored_report(I.threshold_report(records, threshold), f"{out_path}-reports/threshold"),
+        top_means=_stored_report(I.top_n_mean_exact(records, n), f"{out_path}-reports/top_means"),
     )
 
 
@@ -127,12 +132,13 @@ def etl_to_table(pages: DataFrame, payloads: DataFrame, table: str, path: str,
     )
     rows.write.mode("append").insertInto(table)
     stored = spark.table(table)
+    reports = f"{path}-reports"
     return TableEtlResult(
         table=stored,
-        violations=violations,
-        threshold=I.threshold_report(stored, threshold, value_col="GDP_USD_billion"),
-        top_means=I.top_n_mean_with_ties(
-            stored.withColumnRenamed("GDP_USD_billion", "GDP"), n
+        violations=_stored_report(violations, f"{reports}/violations"),
+        threshold=_stored_report(I.threshold_report(stored, threshold, value_col="GDP_USD_billion"), f"{reports}/threshold"),
+        top_means=_stored_report(
+            I.top_n_mean_with_ties(stored.withColumnRenamed("GDP_USD_billion", "GDP"), n), f"{reports}/top_means"
         ),
     )
 
@@ -176,25 +182,24 @@ def period_snapshots(cleaned: DataFrame) -> DataFrame:
 
 
 def loaded_periods(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """Periods already present in the history (partition values only)."""
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
+    """Periods marked as loaded. A period is marked only after all its rows are written."""
+    if not path_exists(spark, f"{path}-loaded"):
         return []
-    return [(r[0], r[1]) for r in existing.select("year", "quarter").distinct().collect()]
+    marked = spark.read.schema("year INT, quarter INT").parquet(f"{path}-loaded")
+    return [(r[0], r[1]) for r in marked.distinct().collect()]
 
 
 def load_history(snapshots: DataFrame, path: str) -> DataFrame:
     """Add the snapshots of periods not yet in the history at ``path``.
 
-    The history is partitioned by (year, quarter). Periods already holding any
-    row are skipped; the others are written with dynamic partition overwrite,
-    so each period directory is replaced as a whole and a rerun after a stop
-    rewrites an interrupted period instead of duplicating it.
+    The history is partitioned by (year, quarter). Periods marked as loaded are
+    skipped; the others are written with dynamic partition overwrite and then
+    marked. A rerun after a stop finds no mark and replaces the interrupted
+    period as a whole, also where renaming a folder is not atomic.
     """
     spark = snapshots.sparkSession
     done = loaded_periods(spark, path)
-    fresh = snapshots
+    fresh = snapshots = checkpointed(snapshots)
     if done:
         key = F.concat_ws("-", F.col("year").cast("string"), F.col("quarter").cast("string"))
         fresh = fresh.where(~key.isin([f"{y}-{q}" for y, q in done]))
@@ -207,6 +212,7 @@ def load_history(snapshots: DataFrame, path: str) -> DataFrame:
         .partitionBy("year", "quarter")
         .parquet(path)
     )
+    fresh.select("year", "quarter").distinct().write.mode("append").parquet(f"{path}-loaded")
     return read_history(spark, path)
 
 

@@ -120,9 +120,12 @@ def latest_text_rows(pages: DataFrame) -> DataFrame:
 
     The HTML is parsed where it is scanned, so it never crosses a shuffle;
     the rows of the newest good fetch per URL are then kept by a semi-join
-    with the ids chosen from the fetch metadata.
+    with the ids chosen from the fetch metadata. A later filter on a typed
+    column must not move below that join, or its cast would fail on bad text in
+    a superseded fetch; a row number that the rows depend on keeps it above.
     """
-    return page_table_text(good_pages(pages)).join(newest_good_fetch_ids(pages), "page_id", "left_semi")
+    kept = page_table_text(good_pages(pages)).join(newest_good_fetch_ids(pages), "page_id", "left_semi")
+    return kept.withColumn("__row", F.monotonically_increasing_id()).where("__row >= 0").drop("__row")
 
 
 def clean_and_enrich(pages: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -555,8 +555,8 @@ def self_join_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An equi-join on ``(City, Company)`` with the inequality as a residual
     condition; NULL keys never match. The output is quadratic in the size of
-    each (city, company) group by definition, so groups above a size bound
-    are salted and their pairs produced by several tasks.
+    each (city, company) group by definition, so the pairs
+    of a group are dealt out as a grid of cells of bounded size.
     """
     c = _t(spark, base_dir, "customers").select("CustomerId", "FirstName", "City", "Company")
     return pairs_within_groups(

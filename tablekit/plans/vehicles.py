@@ -19,7 +19,6 @@ from tablekit.sources.catalog import read_table
 from tablekit.sources.spec_sheet import NUMERIC_COLUMNS, read_spec_csv
 
 PAIR_KEYS = ["gear", "am"]
-TRANSMISSION_VALUES = [0, 1]
 
 
 def _cars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ FROM car_specs WHERE gear IS NOT NULL AND am IS NOT NULL GROUP BY gear
 
 def crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gear by transmission contingency table, 0 in empty cells."""
-    return P.crosstab(_cars(spark, base_dir), "gear", "am", TRANSMISSION_VALUES)
+    return P.crosstab(_cars(spark, base_dir), "gear", "am")
 
 
 RENAME_BY_NAME_SQL = """
@@ -226,9 +225,13 @@ class ProfileReport:
             "ranking": self.ranking,
             "top_pairs": self.top_pairs,
         }
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = {name: pool.submit(df.collect) for name, df in parts.items()}
-            return {name: f.result() for name, f in futures.items()}
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                futures = {name: pool.submit(df.collect) for name, df in parts.items()}
+                return {name: f.result() for name, f in futures.items()}
+        finally:
+            self.matrix.unpersist()
+            self.specs.unpersist()
 
 
 def profile_spec_sheet(spark: SparkSession, csv_path: str, k: int = 4) -> ProfileReport:
@@ -245,7 +248,7 @@ def profile_spec_sheet(spark: SparkSession, csv_path: str, k: int = 4) -> Profil
         matrix=matrix,
         profile=P.column_profile(specs),
         summary=P.describe_numeric(specs, NUMERIC_COLUMNS, exact=True),
-        gear_by_transmission=P.crosstab(specs, "gear", "am", TRANSMISSION_VALUES),
+        gear_by_transmission=P.crosstab(specs, "gear", "am"),
         histograms=P.column_histograms(specs, NUMERIC_COLUMNS, 10),
         ranking=P.correlation_ranking(matrix),
         top_pairs=P.top_correlated_pairs(matrix, k),

@@ -19,10 +19,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
-    """Expose tables as temporary views so SQL text can name them."""
-    for name in names:
-        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+def _file_system(spark: SparkSession, path: str):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system the path names."""
+    fs, at = _file_system(spark, path)
+    return fs.exists(at)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, at = _file_system(spark, path)
+    return fs.getFileStatus(at).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, at = _file_system(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(at)] if fs.exists(at) else []
 
 
 def checkpoint_root(spark: SparkSession) -> str:

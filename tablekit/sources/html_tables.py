@@ -120,6 +120,9 @@ def _feed(parser: "_FirstTableParser", page_html: str) -> None:
             parser.handle_endtag(tag)
 
 
+_ROW_GROUPS = ("thead", "tbody", "tfoot")
+
+
 class _FirstTableParser:
     """Collects the rows of the first table carrying ``css_token``.
 
@@ -152,6 +155,8 @@ class _FirstTableParser:
             return
         if self._table_depth != 1:
             return
+        if self._hidden_stack and self._ends_hidden(tag):
+            self._hidden_stack.clear()
         if self._hidden_stack:
             if tag not in _VOID_TAGS:
                 self._hidden_stack.append(tag)
@@ -180,15 +185,26 @@ class _FirstTableParser:
             return
         if self._table_depth != 1:
             return
-        if self._hidden_stack:
-            if self._hidden_stack[-1] == tag:
-                self._hidden_stack.pop()
+        if tag in self._hidden_stack:
+            while self._hidden_stack.pop() != tag:
+                pass  # elements inside it that were never closed
             return
+        if self._hidden_stack:
+            if not self._ends_hidden(tag):
+                return
+            self._hidden_stack.clear()
         if tag in ("td", "th"):
             self._close_cell()
         elif tag == "tr":
             self._close_row()
 
+    def _ends_hidden(self, tag):
+        """Whether the start or end of a cell or row closes the hidden element left open in it."""
+        outer = self._hidden_stack[0]
+        if tag == "tr":
+            return outer not in _ROW_GROUPS
+        return tag in ("td", "th") and outer != "tr" and outer not in _ROW_GROUPS
+
     def handle_data(self, data):
         if self.found and not self.done and self._table_depth == 1:
             if self._cell is not None and not self._hidden_stack:
@@ -214,7 +230,8 @@ def parse_first_table(
     """Parse one page into ``(header_paths, body_grid)``.
 
     ``header_paths[c]`` is the list of header texts above grid column ``c``,
-    top to bottom; ``body_grid[r][c]`` is the text of body row ``r``. Returns
+    top to bottom; ``body_grid[r][c]`` is the text of body row ``r``, or None
+    where a short row has no cell. Returns
     ``None`` when the page holds no table with the class token.
     """
     if not page_html:
@@ -281,7 +298,7 @@ def parse_first_table(
         [grid[r][c][1] if c < len(grid[r]) else "" for r in range(n_header)]
         for c in range(width)
     ]
-    body = [[text for _, text in row] for row in grid[n_header:]]
+    body = [[text for _, text in row] + [None] * (width - len(row)) for row in grid[n_header:]]
     return headers, body
 
 
@@ -362,26 +379,19 @@ def _columns_of_batches(
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over all task slots when the input has fewer splits than slots.
-
-    Parsing costs CPU per byte, so a scan of a few large row groups would
-    parse on a few cores. Large inputs already arrive in many splits and pass
-    through unchanged (no shuffle); only a small input is spread round-robin.
-    """
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
-    return pages
+def _split_for_parsing(pages: DataFrame, parse_tasks: int | None) -> DataFrame:
+    """Pages as they are scanned, or dealt out to ``parse_tasks`` tasks, which shuffles the HTML."""
+    return pages if parse_tasks is None else pages.repartition(parse_tasks)
 
 
-def extract_cells(pages: DataFrame, css_token: str = "wikitable") -> DataFrame:
+def extract_cells(pages: DataFrame, css_token: str = "wikitable", parse_tasks: int | None = None) -> DataFrame:
     """One row per body cell of the first ``css_token`` table of each page.
 
     ``pages`` needs ``page_id`` and ``html`` columns. Parsing runs per
-    partition in Arrow batches; pages are not regrouped by key.
+    partition in Arrow batches; pages are not regrouped by key. ``parse_tasks``
+    spreads a table stored in few large row groups over more tasks.
     """
-    narrow = spread_for_parsing(pages.select("page_id", "html"))
+    narrow = _split_for_parsing(pages.select("page_id", "html"), parse_tasks)
     return narrow.mapInPandas(_cells_of_batches(css_token), CELL_SCHEMA)
 
 
@@ -391,6 +401,7 @@ def extract_columns(
     names: Sequence[str],
     css_token: str = "wikitable",
     carry: Sequence[str] = (),
+    parse_tasks: int | None = None,
 ) -> DataFrame:
     """One row per body row with the cells under each wanted header path.
 
@@ -405,27 +416,24 @@ def extract_columns(
         + [StructField("row_idx", IntegerType())]
         + [StructField(n, StringType()) for n in names]
     )
-    narrow = spread_for_parsing(pages.select("page_id", *carry, "html"))
+    narrow = _split_for_parsing(pages.select("page_id", *carry, "html"), parse_tasks)
     return narrow.mapInPandas(_columns_of_batches(css_token, paths, names, list(carry)), schema)
 
 
 def select_header_paths(cells: DataFrame, paths: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
     """Regroup cell rows (from :func:`extract_cells`) into one row per body row.
 
-    The DataFrame form of picking columns by ``(group, leaf)`` header: a
-    ``groupBy(page_id, row_idx)`` with one conditional ``max`` per path. Rows of
-    pages that lack a path are dropped.
+    The DataFrame form of picking columns by ``(group, leaf)`` header: only cells
+    under a wanted path are kept, then a ``groupBy(page_id, row_idx)`` takes one
+    value per path. Every row of a table has a cell under each header, so a row
+    lacks a path exactly if its page does; such rows are dropped.
     """
-    aggs = []
-    present = []
-    for path, name in zip(paths, names):
-        hit = F.col("header") == F.array(*[F.lit(p) for p in path])
-        aggs.append(F.max(F.when(hit, F.col("value"))).alias(name))
-        present.append(F.max(hit.cast("int")).alias(f"__has_{name}"))
-    grouped = cells.groupBy("page_id", "row_idx").agg(*aggs)
-    page_has = cells.groupBy("page_id").agg(*present)
-    ok = F.lit(True)
+    wanted = [F.array(*[F.lit(p) for p in path]) for path in paths]
+    under = [F.col("header") == w for w in wanted]
+    grouped = cells.where(F.col("header").isin(wanted)).groupBy("page_id", "row_idx").agg(
+        *[F.max(F.when(hit, F.col("value"))).alias(name) for hit, name in zip(under, names)],
+        *[F.max(hit).alias(f"__has_{name}") for hit, name in zip(under, names)],
+    )
     for name in names:
-        ok = ok & (F.col(f"__has_{name}") == 1)
-    good_pages = page_has.where(ok).select("page_id")
-    return grouped.join(good_pages, "page_id", "left_semi")
+        grouped = grouped.where(f"__has_{name}")
+    return grouped.select("page_id", "row_idx", *names)

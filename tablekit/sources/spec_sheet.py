@@ -8,6 +8,7 @@ inference pass over the data is needed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 NUMERIC_COLUMNS = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
@@ -37,12 +38,18 @@ def read_spec_csv(spark: SparkSession, path: str, schema: StructType = SPEC_SCHE
 
 
 def write_spec_csv(df: DataFrame, path: str) -> None:
-    """Write a spec sheet as CSV with an empty first header cell, text quoted."""
-    first = df.columns[0]
+    """Write a spec sheet as CSV: an empty first header cell, text quoted, numbers plain, NULL as an empty field."""
+    cells = [
+        F.concat(F.lit('"'), F.replace(f.name, F.lit('"'), F.lit('\\"')), F.lit('"')) if isinstance(f.dataType, StringType)
+        else F.col(f.name).cast("string")
+        for f in df.schema.fields
+    ]
+    header = ",".join(['""', *[f'"{c}"' for c in df.columns[1:]]])
+    line = F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in cells])
     (
-        df.withColumnRenamed(first, "")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", True)
+        # Lines are complete, so the writer gets a separator and a quote that no line holds.
+        df.select(line.alias(header)).write.mode("overwrite").option("header", True)
+        .option("sep", "\x01").option("quote", "\x00")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

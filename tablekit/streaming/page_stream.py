@@ -24,21 +24,19 @@ So that reads do not grow with the whole history of the stream, every
 ``snapshots/upto=<id>``: the newest version per URL and only its rows, as of
 that batch. A marker under ``snapshot_index/upto=<id>`` is written last, so
 only complete snapshots are used. Reads take the newest complete snapshot
-plus the batch folders after it (pruned by the ``batch`` partition column).
+plus the batch folders after it, each by its path.
 A replayed batch whose snapshot is already marked leaves it alone; one whose
 snapshot was cut short writes it again from the same input.
-:func:`compact` exports the current table as one Parquet folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekit.plans import indicators as I
-from tablekit.sources.catalog import fresh_path, read_table
+from tablekit.sources.catalog import folder_names, fresh_path, is_folder, path_exists, read_table
 from tablekit.sources.region_lookup import region_lookup
 
 VERSION_COLUMNS = ["url", "page_id", "fetched_at"]
@@ -51,36 +49,25 @@ def _batch_folder(root: str, part: str, batch_id: int) -> str:
 
 
 def _newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The largest batch id < ``before`` with a complete snapshot, from the marker folders."""
-    index = _stored(spark, root, "snapshot_index")
-    if index is None:
-        return None
-    if before is not None:
-        index = index.where(F.col("upto") < before)
-    return index.agg(F.max("upto")).first()[0]
+    """The largest batch id < ``before`` with a complete snapshot, from the names of the markers."""
+    marked = [int(name.removeprefix("upto=")) for name in folder_names(spark, f"{root}/snapshot_index")
+              if name.startswith("upto=")]
+    return max((k for k in marked if before is None or k < before), default=None)
 
 
 def _log(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
-    """Stored ``part`` as of batches < ``before``: newest snapshot plus the batch folders after it."""
-    batches = _stored(spark, root, part, before)
-    upto = _newest_snapshot(spark, root, before)
-    if upto is None:
-        return None if batches is None else batches.drop("batch")
-    snapshot = spark.read.parquet(f"{root}/snapshots/upto={upto}/{part}")
-    if batches is None:
-        return snapshot
-    return snapshot.unionByName(batches.where(F.col("batch") > upto).drop("batch"))
+    """Stored ``part`` as of batches < ``before``: the newest snapshot and the batch folders after it.
 
-
-def _stored(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
-    """The rows of all batch folders of ``part`` (optionally only batches < ``before``)."""
-    try:
-        df = spark.read.option("basePath", f"{root}/{part}").parquet(f"{root}/{part}")
-    except AnalysisException:
-        return None  # nothing stored yet
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df
+    Batch ids follow one another, so the folders are found by name, and those
+    that the snapshot covers are never listed.
+    """
+    upto = _newest_snapshot(spark, root, before)
+    folders = [] if upto is None else [f"{root}/snapshots/upto={upto}/{part}"]
+    batch_id = 0 if upto is None else upto + 1
+    while (before is None or batch_id < before) and path_exists(spark, _batch_folder(root, part, batch_id)):
+        folders.append(_batch_folder(root, part, batch_id))
+        batch_id += 1
+    return spark.read.parquet(*folders) if folders else None
 
 
 def _newest_good_versions(batch: DataFrame) -> DataFrame:
@@ -120,8 +107,7 @@ def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[D
 
 def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
     """Fold the log up to and including ``batch_id`` into one snapshot, then mark it complete."""
-    index = _stored(spark, root, "snapshot_index")
-    if index is not None and index.where(F.col("upto") == batch_id).limit(1).count() > 0:
+    if path_exists(spark, f"{root}/snapshot_index/upto={batch_id}/_SUCCESS"):
         return  # written before this batch was replayed; its input has not changed
     winners, rows = _state(spark, root, before=batch_id + 1)
     folder = f"{root}/snapshots/upto={batch_id}"
@@ -178,7 +164,7 @@ def start_ingest(
     between snapshots of the log.
     """
     lookup_path = f"{root}/lookup"
-    if _stored(spark, root, "lookup") is None:
+    if not path_exists(spark, f"{lookup_path}/_SUCCESS"):  # absent, or cut short
         region_lookup(payloads).write.mode("overwrite").parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
 
@@ -207,16 +193,14 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
     return state[1]
 
 
-def compact(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write the current table once to ``target`` and return it read back."""
-    current_rows(spark, root).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the page table through the ETL until all of it is read; return the kept table."""
     root = fresh_path(spark, "page_stream")
     payloads = read_table(spark, base_dir, "region_payloads")
-    query = start_ingest(spark, base_dir, payloads, root, file_glob="gdp_pages.parquet")
+    table = f"{base_dir.rstrip('/')}/gdp_pages.parquet"
+    if is_folder(spark, table):
+        query = start_ingest(spark, table, payloads, root)
+    else:  # a stream reads folders: pick the one file by its name
+        query = start_ingest(spark, base_dir, payloads, root, file_glob="gdp_pages.parquet")
     query.awaitTermination()
     return current_rows(spark, root)

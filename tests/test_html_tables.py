@@ -82,5 +82,19 @@ def test_markup_edge_cases():
     )
     headers, body = parse_first_table(page)
     assert headers == [["A"], ["B"], ["B"]]
-    # A hidden cell is not displayed, so it is not part of the row at all.
-    assert body == [["12", "p < q"]]
+    # A hidden cell is not displayed; the grid position it leaves free has no text.
+    assert body == [["12", "p < q", None]]
+
+
+def _body(rows):
+    return parse_first_table(f'<table class="wikitable"><tr><th>A</th><th>B</th></tr>{rows}</table>')[1]
+
+
+def test_unclosed_hidden_elements_end_with_their_cell_or_row():
+    assert _body('<tr><td><span style="display:none"><b>x</span>1</td><td>2</td></tr><tr><td>3</td><td>4</td></tr>') == [["1", "2"], ["3", "4"]]
+    assert _body('<tr><td>1</td><td style="display:none">x<tr><td>3</td><td>4</td></tr>') == [["1", None], ["3", "4"]]
+    assert _body('<tr><td><i style="display:none">x<td>2</td></tr>') == [["", "2"]]
+
+
+def test_short_rows_are_padded():
+    assert _body("<tr><td>1</td></tr><tr><td>3</td><td>4</td></tr>") == [["1", None], ["3", "4"]]

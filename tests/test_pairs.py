@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablekit.operators.pairs import pairs_within_groups
+from tablekit.operators.pairs import pairs_within_groups, with_grid
 
 
 def test_salted_pairs_equal_plain_join(spark):
@@ -19,7 +19,7 @@ def test_salted_pairs_equal_plain_join(spark):
         df, ["city", "company"], "id",
         [F.col("a.id").alias("id_1"), F.col("a.name").alias("name_1")],
         [F.col("b.id").alias("id_2"), F.col("a.city").alias("city")],
-        rows_per_task=40,
+        side=40,
     )
     a, b = df.alias("a"), df.alias("b")
     want = a.join(
@@ -30,3 +30,10 @@ def test_salted_pairs_equal_plain_join(spark):
     assert got.exceptAll(want).count() == 0
     hot = sum(1 for r in rows if r[2] == "hot")
     assert got.where("city = 'hot'").count() == hot * (hot - 1)
+
+
+def test_cells_of_a_hot_group_stay_small(spark):
+    df = spark.range(1000).select("id", F.lit("k").alias("key"))
+    sliced = with_grid(df, ["key"], "id", side=50)
+    largest = sliced.groupBy("__slice").count().agg(F.max("count")).first()[0]
+    assert sliced.first()["__slices"] == 20 and largest <= 100  # so at most 100 * 100 pairs in a cell

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.operators import profiling as P
 from tablekit.sources.spec_sheet import NUMERIC_COLUMNS, SPEC_SCHEMA, read_spec_csv, write_spec_csv
@@ -68,7 +69,7 @@ def test_top_pairs_and_ranking(spark):
 def test_crosstab_and_counts(spark):
     rows = [(3, 0), (3, 0), (4, 1), (5, 1), (None, 1), (4, None)]
     df = spark.createDataFrame(rows, "gear BIGINT, am BIGINT")
-    ct = {r.gear: (r.am_0, r.am_1) for r in P.crosstab(df, "gear", "am", [0, 1]).collect()}
+    ct = {r.gear: (r.am_0, r.am_1) for r in P.crosstab(df, "gear", "am").collect()}
     assert ct == {3: (2, 0), 4: (0, 1), 5: (0, 1)}
     vc = [(r.gear, r.am, r["count"]) for r in P.value_counts(df, ["gear", "am"]).collect()]
     assert vc == [(3, 0, 2), (4, 1, 1), (5, 1, 1)]
@@ -111,9 +112,17 @@ def test_nan_counts_as_missing(spark):
     assert sum(x["count"] for x in h) == 2
 
 
-def test_exact_quartiles_same_in_memory_and_distributed(cars):
-    small = {r.column: tuple(r)[1:] for r in P.describe_numeric(cars, NUMERIC_COLUMNS).collect()}
-    big = {r.column: tuple(r)[1:] for r in P.describe_numeric(cars, NUMERIC_COLUMNS, in_memory_values=0).collect()}
-    assert small.keys() == big.keys()
-    for c in small:
-        assert small[c] == pytest.approx(big[c], nan_ok=True), c
+def test_exact_quartiles_equal_percentile(cars):
+    got = {r.column: (r.q25, r.q50, r.q75) for r in P.describe_numeric(cars, NUMERIC_COLUMNS).collect()}
+    for c in NUMERIC_COLUMNS:
+        want = cars.agg(F.percentile(P.measure(c), P.QUARTILES)).first()[0]
+        assert got[c] == pytest.approx(tuple(want)), c
+
+
+def test_crosstab_has_a_column_per_value_present(spark):
+    df = spark.createDataFrame([(3, 0), (3, 2), (4, 2)], "gear BIGINT, am BIGINT")
+    ct = P.crosstab(df, "gear", "am")
+    assert ct.columns == ["gear", "am_0", "am_2"]
+    assert sorted(tuple(r) for r in ct.collect()) == [(3, 1, 1), (4, 0, 1)]
+    with pytest.raises(ValueError):
+        P.crosstab(df, "gear", "am", most_columns=1)
