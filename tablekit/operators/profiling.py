@@ -9,8 +9,9 @@ columns or by ``k`` ever reach the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,3 +270,32 @@ def crosstab(df: DataFrame, row: str, col: str, most_columns: int = 200) -> Data
     return kept.groupBy(row).agg(
         *[F.count_if(F.col(col) == F.lit(v)).cast("long").alias(f"{col}_{v}") for v in values]
     )
+
+
+def linear_model(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """``term, coefficient`` of the least-squares model of ``target`` on ``features`` and an intercept.
+
+    Rows with a missing, NaN or infinite value are left out. Two aggregations
+    (means, then products of the differences from them) leave a small system of
+    equations, whatever the number of rows. Raises ``ValueError`` if the rows
+    don't determine every coefficient.
+    """
+    names = [*features, target]
+    finite = lambda c: measure(c).isNotNull() & (F.abs(measure(c)) < float("inf"))
+    rows = df.select(*[F.when(finite(c), measure(c)).alias(c) for c in names]).dropna()
+    means = rows.agg(*[F.avg(c).alias(c) for c in names]).first()
+    if means[target] is None:
+        raise ValueError("no complete rows to fit")
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    apart = [F.col(c) - F.lit(means[c]) for c in names]
+    sums = rows.agg(*[F.sum(apart[i] * apart[j]) for i, j in pairs]).first()
+    products = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    scale = np.sqrt(np.diag(products))[:-1]
+    if not scale.all() or np.linalg.matrix_rank(scaled := products[:-1, :-1] / np.outer(scale, scale), tol=1e-10) < len(features):
+        raise ValueError("the rows don't determine all coefficients")
+    slopes = np.linalg.solve(scaled, products[:-1, -1] / scale) / scale
+    intercept = means[target] - sum(b * means[c] for b, c in zip(slopes, features))
+    terms = [("intercept", float(intercept)), *zip(features, slopes.tolist())]
+    return df.sparkSession.createDataFrame(terms, "term STRING, coefficient DOUBLE")

@@ -15,7 +15,7 @@ per-parent counts are aggregated before they are joined to the parent table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.numeric import mean_half_up
@@ -878,3 +878,34 @@ def sales_by_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return inv.groupBy("BillingCountry", F.year("InvoiceDate").alias("year")).agg(
         F.sum("Total").alias("revenue"), F.count(F.lit(1)).alias("invoices")
     )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH months AS (
+    SELECT DISTINCT CustomerId, date_trunc('month', InvoiceDate)::DATE AS month
+    FROM invoices WHERE CustomerId IS NOT NULL AND InvoiceDate IS NOT NULL
+), cohorts AS (
+    SELECT month, min(month) OVER (PARTITION BY CustomerId) AS cohort_month FROM months
+), active AS (
+    SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_after, count(*) AS active_customers
+    FROM cohorts GROUP BY ALL
+)
+SELECT *, active_customers / max(active_customers) OVER (PARTITION BY cohort_month) AS retention FROM active
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again, by months since their first invoice.
+
+    Each customer's months are collected as a set, combined map-side, so neither
+    repeated deliveries nor a customer with very many invoices matter.
+    """
+    month = F.trunc("InvoiceDate", "month")
+    customers = _t(spark, base_dir, "invoices").where("CustomerId IS NOT NULL AND InvoiceDate IS NOT NULL").groupBy(
+        "CustomerId").agg(F.collect_set(month).alias("months"))
+    active = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    number = lambda c: 12 * F.year(c) + F.month(c)
+    counts = active.groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_after")).agg(
+        F.count("*").alias("active_customers"))
+    whole_cohort = F.max("active_customers").over(Window.partitionBy("cohort_month"))  # all are active in month 0
+    return counts.withColumn("retention", F.col("active_customers") / whole_cohort)

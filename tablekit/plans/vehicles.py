@@ -182,6 +182,11 @@ def top_correlated_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.top_correlated_pairs(correlation_matrix(spark, base_dir), 4)
 
 
+def mpg_linear_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each measure adds to fuel economy while the others stay the same."""
+    return P.linear_model(_cars(spark, base_dir), "mpg", [c for c in NUMERIC_COLUMNS if c != "mpg"])
+
+
 def top_pair_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """The (x, y) points behind the scatter plot of each top pair.
 
