@@ -87,9 +87,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """``text`` and ``toxic`` of up to ``most_rows`` labelled documents that are not held out, drawn by hashed id."""
+    """``text`` and ``toxic`` of up to ``most_rows`` labelled documents that are not held out, drawn by hashed id.
+
+    Those with the least hashes are taken. A first cut, at a hash below which
+    somewhat more than enough lie, keeps the rows that meet in one task few.
+    """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = saved(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "known-labels")
+    share = (1.2 * most_rows + 100) / max(1, known.count())
+    if share < 1:
+        known = known.filter(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     return saved(docs.select("doc_id", "text").join(saved(drawn, "drawn-labels"), "doc_id").select("text", "toxic"), "labelled-texts")
 
 

@@ -155,6 +155,14 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score(docs, labels.filter("false")).filter("score = 0").count() == 403
 
 
+def test_training_texts_are_those_of_least_hash(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("toxic"))
+    allowed = docs.filter(~toxicity.held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id")).collect()
+    for most in (20, 5000):
+        assert {r.text for r in toxicity.training_texts(docs, labels, most).collect()} == {r.text for r in allowed[:most]}
+
+
 def test_bpe_round_trip_and_merge_order(spark):
     vocabulary = [bytes([b]) for b in range(256)] + [b"he", b"ll", b"hell", b" w", b"llo", "é".encode()]
     model = byte_bpe.model_bytes(vocabulary)
