@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.storage import saved
 from tablekit.sources.catalog import checkpointed, fresh_path, read_table
 
 
@@ -91,7 +92,8 @@ def lines_to_drop(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batch
     path = fresh_path(spark, "line-keys")
     docs.select("doc_id", F.explode(line_keys(min_chars)("text")).alias("key")).write.parquet(path)
     held = spark.read.parquet(path)
-    common = held.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("key")
+    # saved first, so that the join may split the rows of a very common line over several tasks
+    common = saved(held.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("key"), "common-lines")
     shared = checkpointed(held.join(common, "key").filter("doc_id IS NOT NULL"))
     cuts = shared.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     edges = [None, *sorted(set(cuts), reverse=True), None]
