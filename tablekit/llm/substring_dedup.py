@@ -139,7 +139,7 @@ def _compare_windows(wide: DataFrame) -> DataFrame:
 
 def repeats(texts: DataFrame) -> DataFrame:
     """Per ``text_id``, the segments (``kinds``) that hold repeats and the ``runs`` of starts in each; null runs mean all."""
-    rows = _anchor_rows(texts)
+    rows = saved(_anchor_rows(texts), "anchors")
     counts = rows.groupBy("anchor").agg(F.sum("n").alias("total"), F.min("kind").alias("a"), F.max("kind").alias("b"))
     common = counts.filter("total > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
     shared = saved(rows.join(common, "anchor"), "shared-anchors")
