@@ -8,8 +8,8 @@ while that helps on rows held back for pruning, and is kept only if it is
 precise there. Rows it covers are set aside and the next rule is grown. The
 result is an ordered Spark conditional expression.
 
-Everything is written with DataFrame functions; the driver sees only the counts
-per feature and threshold.
+Everything is written with DataFrame functions; the driver sees only the best
+threshold of each search.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import filter_here, spaced, words
@@ -104,36 +104,42 @@ def rejecting_rule(rules: list[list[Condition]]) -> Column:
     return verdict
 
 
-def _gain(p: int, n: int, p0: int, n0: int) -> float:
-    return p * (math.log2(p / (p + n)) - math.log2(p0 / (p0 + n0))) if p else 0.0
+def _gain(p: Column, n: Column, p0: int, n0: int) -> Column:
+    """Information gain of covering ``p`` junk and ``n`` good rows out of ``p0`` and ``n0``."""
+    return F.when(p > 0, p * (F.log2(p / (p + n)) - math.log2(p0 / (p0 + n0)))).otherwise(0.0)
 
 
-def _binned(rows: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
-    """``rows`` with the array ``bins``: per feature, how many of its thresholds the row reaches."""
-    reached = lambda f, ts: F.size(F.filter(F.array(*map(F.lit, ts)), lambda t: F.expr(FEATURES[f]) >= t))
-    return rows.withColumn("bins", F.array(*[F.struct(F.lit(f).alias("feature"), reached(f, ts).alias("bin")) for f, ts in cuts.items()]))
+def _best_condition(rows: DataFrame, p0: int, n0: int) -> Condition | None:
+    """The condition of greatest information gain over ``rows``, with every value they hold tried as a threshold.
 
-
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], p0: int, n0: int) -> Condition | None:
-    """The condition of greatest information gain, from counts per feature and bin."""
-    counts = (
-        rows.select("junk", F.inline("bins")).groupBy("feature", "bin")
-        .agg(F.sum("junk").alias("p"), F.sum(1 - F.col("junk")).alias("n")).collect()
-    )
-    best, best_gain = None, 1e-9
-    for f, ts in sorted(cuts.items()):
-        for j, t in enumerate(ts, 1):
-            p = sum(r.p for r in counts if r.feature == f and r.bin >= j)
-            n = sum(r.n for r in counts if r.feature == f and r.bin >= j)
-            for above, a, b in ((True, p, n), (False, p0 - p, n0 - n)):
-                if (g := _gain(a, b, p0, n0)) > best_gain:
-                    best, best_gain = Condition(f, above, t), g
-    return best
+    Rows are counted per feature and value, and the counts are sorted into ranges.
+    How many rows reach a value is then a running sum inside its range plus the
+    totals of the ranges above. The threshold lies halfway to the next lower value.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.expr(e).alias("value")) for f, e in FEATURES.items()])
+    counts = rows.select("junk", F.inline(values)).groupBy("feature", "value").agg(
+        F.sum("junk").alias("p"), F.sum(1 - F.col("junk")).alias("n"))
+    counts = checkpointed(counts.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
+    higher = Window.partitionBy("feature").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = counts.groupBy("feature", "range").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).select(
+        "feature", "range", *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(f"{c}_higher") for c in "pn"])
+    running = Window.partitionBy("feature", "range").orderBy(F.desc("value"))
+    reached = counts.select("feature", "range", "value", *[F.sum(c).over(running).alias(c) for c in "pn"]).join(
+        F.broadcast(totals), ["feature", "range"])
+    p, n = F.col("p") + F.col("p_higher"), F.col("n") + F.col("n_higher")
+    options = F.array(*[
+        F.struct(_gain(a, b, p0, n0).alias("gain"), "feature", F.lit(above).alias("above"), "value")
+        for above, a, b in ((True, p, n), (False, p0 - p, n0 - n))
+    ])
+    best = reached.agg(F.max(F.array_max(options)).alias("best")).first().best
+    if best is None or best.gain <= 1e-9:
+        return None
+    lower = counts.filter((F.col("feature") == best.feature) & (F.col("value") < best.value)).agg(F.max("value")).first()[0]
+    return Condition(best.feature, best.above, (lower + best.value) / 2)
 
 
 def learn_rules(
-    labelled: DataFrame, max_rules: int = 8, max_conditions: int = 4, bins: int = 40,
-    min_precision: float = 0.95, min_covered: int = 10,
+    labelled: DataFrame, max_rules: int = 8, max_conditions: int = 4, min_precision: float = 0.95, min_covered: int = 10,
 ) -> list[list[Condition]]:
     """Learn an ordered list of rules that cover junk rows.
 
@@ -143,12 +149,6 @@ def learn_rules(
     no labelled rows or no junk give an empty list.
     """
     rows = checkpointed(labelled.withColumn("held", F.pmod(F.xxhash64("id"), F.lit(3)) == 0).drop("id"))
-    shares = [i / bins for i in range(1, bins)]
-    found = rows.agg(*[F.percentile_approx(F.expr(e), shares, 10_000).alias(f) for f, e in FEATURES.items()]).first()
-    cuts = {f: sorted(set(found[f])) for f in FEATURES if found[f]}
-    if not cuts:
-        return []
-    rows = checkpointed(_binned(rows, cuts))
     rules: list[list[Condition]] = []
     while len(rules) < max_rules:
         rule: list[Condition] = []
@@ -157,7 +157,7 @@ def learn_rules(
             total = covered.agg(F.sum("junk").alias("p"), F.count("*").alias("all")).first()
             if not total.p or total.p == total["all"]:
                 break
-            condition = _best_condition(covered, cuts, total.p, total["all"] - total.p)
+            condition = _best_condition(covered, total.p, total["all"] - total.p)
             if condition is None:
                 break
             rule.append(condition)

@@ -50,6 +50,14 @@ def test_quality_counts_and_rules(spark):
     assert quality_rules.judge(docs.filter("false"), labels).count() == 0
 
 
+def test_rare_junk_gets_a_rule(spark):
+    rng = random.Random(7)
+    good = [words(rng, 60) for _ in range(3000)]
+    docs = docs_of(spark, [*good, *(w.replace(" ", "# ", rng.randint(20, 50)) for w in good[:60])])
+    labels = docs.select("doc_id", (F.col("doc_id") < 3000).cast("int").alias("quality"))
+    assert sorted(r.doc_id for r in quality_rules.keep_good(docs, labels).collect()) == list(range(3000))
+
+
 def test_common_lines_stay_in_the_largest_document(spark):
     line = "  This line repeats in MANY documents "
     docs = docs_of(spark, [None, line, f"a\n{line.lower()}", f"{line}\nb\n{line}", "only here, but long enough to count", ""])
