@@ -1,6 +1,6 @@
 """Scores documents for toxicity with a learned lexicon and the words around each hit.
 
-Terms that occur almost only in toxic labelled documents form the lexicon; a
+Terms that occur almost only in toxic documents, out of all labelled ones, form the lexicon; a
 fuzzy match also catches misspelled ones. A hit inside quotation marks, or close
 to a word that reports speech, counts as quotation and not as abuse. A logistic
 model weighs both kinds of hits.
@@ -8,6 +8,7 @@ model weighs both kinds of hits.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,6 @@ QUOTES = frozenset('"“”„«»')
 #: Words that report what somebody else said, in English, German, French and Spanish.
 REPORTING = frozenset("said says wrote writes called quote quoted sagte schrieb nannte zitat dit écrit appelé citation dijo escribió llamó cita".split())
 WINDOW = 4
-MOST_TERMS = 3000
 MOST_ROWS = 20_000  # labelled documents the model is fitted on
 
 
@@ -86,14 +86,19 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the labelled documents that are not held out; a repeated id counts once."""
+    known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
+    return saved(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "known-labels")
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """``text`` and ``toxic`` of up to ``most_rows`` labelled documents that are not held out, drawn by hashed id.
 
     Those with the least hashes are taken. A first cut, at a hash below which
     somewhat more than enough lie, keeps the rows that meet in one task few.
     """
-    known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    known = saved(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "known-labels")
+    known = known_labels(labels)
     share = (1.2 * most_rows + 100) / max(1, known.count())
     if share < 1:
         known = known.filter(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
@@ -101,23 +106,35 @@ def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFr
     return saved(docs.select("doc_id", "text").join(saved(drawn, "drawn-labels"), "doc_id").select("text", "toxic"), "labelled-texts")
 
 
-def learn_terms(texts: DataFrame, most_terms: int = MOST_TERMS, least_docs: int = 5, least_share: float = 0.9) -> tuple[str, ...]:
-    """Words of at least three letters that are found in ``least_docs`` toxic texts and in few others."""
-    counts = (
-        texts.select("toxic", F.explode(distinct_words()("text")).alias("term")).filter(F.length("term") >= 3)
-        .groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-        .filter((F.col("bad") >= least_docs) & (F.col("bad") >= least_share * F.col("n")))
-    )
-    return tuple(sorted(r.term for r in counts.orderBy(F.desc("bad"), "term").limit(most_terms).collect()))
+def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per word of the labelled documents that are not held out: ``n`` documents with it, ``bad`` of them toxic."""
+    words = docs.select("doc_id", "text").join(known_labels(labels), "doc_id").select("toxic", F.explode(distinct_words()("text")).alias("term"))
+    return saved(words.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "word-counts")
+
+
+def learn_terms(counts: DataFrame, least_docs: int = 5, least_share: float = 0.9) -> tuple[str, ...]:
+    """Words of at least three letters that are found in ``least_docs`` toxic texts and in few others.
+
+    Among many rare words, some stand only in toxic texts by chance. A term must
+    be so one-sided that less than one such word is expected, by Chernoff's bound.
+    """
+    counts = counts.filter(F.length("term") >= 3)
+    usual = counts.agg((F.sum("bad") / F.sum("n")).alias("share"), F.count("*").alias("terms")).first()
+    bad, n, share = F.col("bad"), F.col("n"), F.lit(usual.share)
+    surprise = bad * F.ln(bad / (n * share)) + F.when(n > bad, (n - bad) * F.ln((n - bad) / (n * (1 - share)))).otherwise(0.0)
+    terms = counts.filter((bad >= least_docs) & (bad >= least_share * n)).filter(surprise > math.log(max(1, usual.terms)))
+    return tuple(sorted(r.term for r in terms.select("term").collect()))
 
 
 def score(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` for every row of ``docs``.
 
+    The lexicon comes from all labelled documents that are not held out, the
+    weights of the model from up to ``most_rows`` of them.
     Without labelled rows of both kinds there is nothing to learn, and every score is 0.
     """
     texts = training_texts(docs, labels, most_rows)
-    terms = learn_terms(texts)
+    terms = learn_terms(word_counts(docs, labels))
     features = hit_features(terms)
     logit = F.lit(None).cast("double")
     if terms and texts.filter("toxic = 0").limit(1).count():

@@ -163,6 +163,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score(docs, labels.filter("false")).filter("score = 0").count() == 403
 
 
+def test_toxic_terms_come_from_all_labelled_documents(spark):
+    rng = random.Random(9)
+    # "vrakkon" and "zulmert" are made up for the test and stand for abuse; one is rare.
+    abuse = lambda i: "" if i % 4 else " zulmert" if i % 40 == 0 else " vrakkon"
+    docs = docs_of(spark, [*(words(rng, 40) + abuse(i) for i in range(600)), words(rng, 40) + " zulmert"])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    assert toxicity.score(docs, labels, most_rows=80).filter("doc_id = 600").first().predicted == 1
+
+
 def test_training_texts_are_those_of_least_hash(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     labels = docs.select("doc_id", F.lit(1).alias("toxic"))
