@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 class FuzzyLexicon:
     """Finds whether a word is within a few edits of any term.
@@ -10,11 +12,13 @@ class FuzzyLexicon:
     word's letters so far can lead to: the Levenshtein automata of all terms run
     side by side on the trie. States and steps are remembered, so common
     beginnings cost a dictionary lookup per letter, and most words fail early.
-    Terms of fewer than ``long_from`` letters must match exactly.
+    Terms of fewer than ``long_from`` letters must match exactly. Words in
+    ``others`` are near a term but mean something else, and never match.
     """
 
-    def __init__(self, terms: list[str], edits: int = 1, long_from: int = 5):
+    def __init__(self, terms: list[str], edits: int = 1, long_from: int = 4, others: Iterable[str] = ()):
         self.edits = edits
+        self.others = frozenset(others)
         self.children: list[dict[str, int]] = [{}]
         self.allowed = [-1]  # edits a word may need to end at a node; -1: no term ends there
         for term in terms:
@@ -63,6 +67,8 @@ class FuzzyLexicon:
 
     def distance(self, word: str) -> int:
         """Edits from ``word`` to the nearest term, or -1 if none is near enough."""
+        if word in self.others:
+            return -1
         state = self.start
         for letter in word:
             following = self.steps[state].get(letter)

@@ -46,16 +46,19 @@ def distinct_words():
 
 
 @lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...]) -> tuple[FuzzyLexicon, dict[str, int]]:
-    return FuzzyLexicon(list(terms)), {}
+def _lexicon(terms: tuple[str, ...], others: tuple[str, ...]) -> tuple[FuzzyLexicon, dict[str, int]]:
+    return FuzzyLexicon(list(terms), others=others), {}
 
 
-def hit_features(terms: tuple[str, ...]):
-    """Column function: [exact hits, misspelled hits, quoted hits, hits per 100 words], the first three as log(1 + n)."""
+def hit_features(terms: tuple[str, ...], others: tuple[str, ...] = ()):
+    """Column function: [exact hits, misspelled hits, quoted hits, hits per 100 words], the first three as log(1 + n).
+
+    Words in ``others`` are no misspellings, however near a term they are.
+    """
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        lexicon, known = _lexicon(terms)
+        lexicon, known = _lexicon(terms, others)
 
         def of(text: str | None) -> list[float]:
             tokens = _tokens(text)
@@ -126,6 +129,18 @@ def learn_terms(counts: DataFrame, least_docs: int = 5, least_share: float = 0.9
     return tuple(sorted(r.term for r in terms.select("term").collect()))
 
 
+def clean_neighbours(counts: DataFrame, terms: tuple[str, ...]) -> tuple[str, ...]:
+    """Words that look like misspelled terms, but are found in clean texts more often than in toxic ones."""
+
+    @F.pandas_udf("boolean")
+    def near(words: pd.Series) -> pd.Series:
+        lexicon, _ = _lexicon(terms, ())
+        return words.map(lambda w: lexicon.distance(w) > 0)
+
+    found = counts.filter(2 * F.col("bad") < F.col("n")).filter(near("term"))
+    return tuple(sorted(r.term for r in found.select("term").collect()))
+
+
 def score(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` for every row of ``docs``.
 
@@ -134,8 +149,9 @@ def score(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Dat
     Without labelled rows of both kinds there is nothing to learn, and every score is 0.
     """
     texts = training_texts(docs, labels, most_rows)
-    terms = learn_terms(word_counts(docs, labels))
-    features = hit_features(terms)
+    counts = word_counts(docs, labels)
+    terms = learn_terms(counts)
+    features = hit_features(terms, clean_neighbours(counts, terms) if terms else ())
     logit = F.lit(None).cast("double")
     if terms and texts.filter("toxic = 0").limit(1).count():
         rows = saved(texts.select(features("text").alias("x"), F.col("toxic").cast("double").alias("label")), "hits")

@@ -144,6 +144,7 @@ def test_fuzzy_lexicon():
     rng = random.Random(4)
     terms = ["".join(rng.choices("ab", k=n)) for n in (3, 5, 6, 7, 9)]
     lexicon = FuzzyLexicon(terms)
+    assert [FuzzyLexicon(["vrak", "zul"], others=["brak"]).distance(w) for w in ("vrak", "vrac", "brak", "zu")] == [0, 1, -1, -1]
     for _ in range(3000):
         word = "".join(rng.choices("ab", k=rng.randint(0, 10)))
         near = [d for t in terms if (d := distance(word, t)) <= (1 if len(t) >= 5 else 0)]
@@ -172,6 +173,17 @@ def test_toxic_terms_come_from_all_labelled_documents(spark):
     assert toxicity.score(docs, labels, most_rows=80).filter("doc_id = 600").first().predicted == 1
 
 
+def test_misspelled_short_terms_count_and_their_clean_neighbours_do_not(spark):
+    rng = random.Random(10)
+    # "vrik" is made up for the test and stands for abuse; "brik" stands for a harmless word.
+    abuse = lambda i: " brik" if i % 4 else " vrik vrik" if i % 8 else f" vr{rng.choice('aelmnostuwxyz')}k" * 2
+    texts = [words(rng, 40) + abuse(i) for i in range(400)]
+    docs = docs_of(spark, [*texts, words(rng, 40) + " vrjk vrjk", words(rng, 40) + " brik brik"])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score(docs, labels).filter("doc_id >= 400").collect()}
+    assert got == {400: 1, 401: 0}
+
+
 def test_training_texts_are_those_of_least_hash(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     labels = docs.select("doc_id", F.lit(1).alias("toxic"))
