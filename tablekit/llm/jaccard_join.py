@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.components import components
+from tablekit.llm.hashing import WordHashes, mixed, run_hashes
 from tablekit.llm.key_filter import KeyFilter
 from tablekit.llm.storage import saved
 from tablekit.sources.catalog import read_table
@@ -41,25 +42,6 @@ from tablekit.sources.catalog import read_table
 SIZE = 5
 SIMILAR = 80  # per cent
 ROUNDS = 2
-FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
-
-
-class WordHashes(dict):
-    """Remembers the hashes of words; forgets them all when there are very many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spreads the information of every bit of ``x`` over all 64."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
 
 _known = WordHashes()
 
@@ -69,12 +51,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()  # bytes methods: ASCII white space and letters only
     if len(words) < SIZE:
         return np.array([xxhash.xxh64_intdigest(b" ".join(words), 1)] if words else [], dtype=np.uint64)
-    hashes = np.fromiter(map(_known.__getitem__, words), dtype=np.uint64, count=len(words))
-    n = len(words) - SIZE + 1
-    total = hashes[:n] * FACTORS[0]
-    for i in range(1, SIZE):
-        total += hashes[i : i + n] * FACTORS[i]
-    return np.unique(mixed(total))
+    return np.unique(run_hashes(_known.of(words), SIZE))
 
 
 def _digest(shingles: np.ndarray) -> bytes:
