@@ -9,13 +9,13 @@ import os
 
 import pytest
 
-from tablekit.plans import store, store_changes, vehicles
+from tablekit.plans import sales_reports, store, store_changes, vehicles
 from tests.oracle import duck, spark_rows, sql_rows
 
 
 def _pairs():
     out = []
-    for mod in (store, store_changes, vehicles):
+    for mod in (store, store_changes, vehicles, sales_reports):
         for attr in dir(mod):
             if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
