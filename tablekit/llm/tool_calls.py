@@ -14,24 +14,26 @@ from tablekit.llm.storage import saved
 
 #: Per tool, its arguments: name -> (type, required). Types are STRING, BIGINT, DOUBLE and BOOLEAN.
 Schemas = dict[str, dict[str, tuple[str, bool]]]
+CALL = ["conv_id", "call_id"]  # what a call is known by
 
 
 def _depths(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``depth``: 0 without needs, else one more than the deepest need.
+    """``conv_id``, ``call_id`` and ``depth``: 0 without needs, else one more than the deepest need.
 
     Each round settles the calls whose needs are all settled, so there are as
     many rounds as the longest chain is deep. Calls in or behind a circle never
     settle and are left out; needs that no call has are ignored.
     """
-    ids = calls.select(F.col("call_id").alias("need"))
-    waiting = saved(calls.select("call_id", F.explode("needs").alias("need")).distinct().join(ids, "need", "left_semi"), "needs")
-    ready = saved(calls.select("call_id").join(waiting, "call_id", "left_anti"), "ready-calls")
+    need = ["conv_id", "need"]
+    ids = calls.select("conv_id", F.col("call_id").alias("need"))
+    waiting = saved(calls.select(*CALL, F.explode("needs").alias("need")).distinct().join(ids, need, "left_semi"), "needs")
+    ready = saved(calls.select(*CALL).join(waiting, CALL, "left_anti"), "ready-calls")
     settled, depth = ready.withColumn("depth", F.lit(0)), 0
     while not waiting.isEmpty():
         depth += 1
-        met = ready.select(F.col("call_id").alias("need"))
-        left = saved(waiting.join(met, "need", "left_anti"), "needs")
-        ready = saved(waiting.join(met, "need", "left_semi").select("call_id").distinct().join(left, "call_id", "left_anti"), "ready-calls")
+        met = ready.select("conv_id", F.col("call_id").alias("need"))
+        left = saved(waiting.join(met, need, "left_anti"), "needs")
+        ready = saved(waiting.join(met, need, "left_semi").select(*CALL).distinct().join(left, CALL, "left_anti"), "ready-calls")
         if ready.isEmpty():
             break
         waiting, settled = left, settled.union(ready.withColumn("depth", F.lit(depth)))
@@ -62,23 +64,23 @@ def link(calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per call and per result without a call.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text), needs (ids
-    of calls whose results it uses). ``results``: conv_id, turn, call_id,
-    content. Of rows that repeat an identifier, the earliest counts; rows
-    without one are left out. Returns conv_id, call_id, depth, turn, status and
+    of calls of the same conversation whose results it uses). ``results``:
+    conv_id, turn, call_id, content. An identifier belongs to its conversation, so
+    others may use it too. Of rows that repeat it there, the earliest counts; rows
+    without an identifier or a conversation are left out. Returns conv_id, call_id, depth, turn, status and
     ``json``; sorting a conversation by depth, turn and call_id puts every call
     after those it needs. ``status`` is ok, no result, no call, circular, or the
     error in the arguments.
     """
     earliest = lambda rows, *columns: (
-        rows.filter("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct("turn", "conv_id", *columns)).alias("first"))
-        .select("call_id", "first.*"))
+        rows.filter("call_id IS NOT NULL AND conv_id IS NOT NULL").groupBy(*CALL).agg(F.min(F.struct("turn", *columns)).alias("first"))
+        .select(*CALL, "first.*"))
     calls = saved(earliest(calls, "name", "arguments", "needs"), "calls")
-    results = earliest(results, "content").select("call_id", F.col("conv_id").alias("result_conv"), F.col("turn").alias("result_turn"), "content")
-    parsed = F.try_parse_json("arguments")
+    results = earliest(results, "content").select(*CALL, F.col("turn").alias("result_turn"), F.lit(True).alias("answered"), "content")
     joined = (
-        calls.join(_depths(calls), "call_id", "left").withColumn("called", F.lit(True))
-        .join(results.hint("shuffle_hash"), "call_id", "full")
-        .withColumn("parsed", parsed)
+        calls.join(_depths(calls), CALL, "left").withColumn("called", F.lit(True))
+        .join(results.hint("shuffle_hash"), CALL, "full")
+        .withColumn("parsed", F.try_parse_json("arguments"))
     )
     status = (
         F.when(F.col("called").isNull(), "no call")
@@ -86,9 +88,9 @@ def link(calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:
         .otherwise(F.coalesce(
             argument_error(F.col("name"), F.col("parsed"), schemas),
             F.when(F.col("depth").isNull(), "circular"),
-            F.when(F.col("result_turn").isNull(), "no result"),
+            F.when(F.col("answered").isNull(), "no result"),
             F.lit("ok"))))
     body = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("content").alias("result")))
     return joined.select(
-        F.coalesce("conv_id", "result_conv").alias("conv_id"), "call_id", "depth",
+        "conv_id", "call_id", "depth",
         F.coalesce("turn", "result_turn").alias("turn"), status.alias("status"), body.alias("json"))

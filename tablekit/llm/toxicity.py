@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.fuzzy_lexicon import FuzzyLexicon
+from tablekit.llm.key_filter import KeyFilter
 from tablekit.llm.storage import saved
+from tablekit.llm.words import filter_here
 from tablekit.sources.catalog import read_table
 
 TOKEN = r"\p{L}[\p{L}\p{M}\p{N}]*|[\"“”„«»]"
@@ -35,12 +37,13 @@ def _tokens(text: str | None) -> list[str]:
     return regex.findall(TOKEN, (text or "").lower())
 
 
-def distinct_words():
-    """Column function: the distinct words of each text in lower case, without quotation marks."""
+def distinct_words(wanted: KeyFilter):
+    """Column function of (text, key): the text's distinct words in lower case, or null where ``wanted`` lacks the key."""
 
     @F.pandas_udf("array<string>")
-    def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(set(_tokens(t)) - QUOTES))
+    def distinct(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        held = wanted.holds(keys.to_numpy("int64").view("uint64"))
+        return pd.Series([sorted(set(_tokens(t)) - QUOTES) if h else None for t, h in zip(texts, held)], dtype=object)
 
     return distinct
 
@@ -63,6 +66,7 @@ def hit_features(terms: tuple[str, ...], others: tuple[str, ...] = ()):
         def of(text: str | None) -> list[float]:
             tokens = _tokens(text)
             counts, inside, last = [0, 0, 0], False, -WINDOW - 1
+            closing = max((i for i, t in enumerate(tokens) if t in QUOTES), default=-1)
             for i, token in enumerate(tokens):
                 if token in QUOTES:
                     inside = not inside
@@ -75,7 +79,7 @@ def hit_features(terms: tuple[str, ...], others: tuple[str, ...] = ()):
                         known.clear()
                     found = known[token] = lexicon.distance(token)
                 if found >= 0:
-                    quoted = (inside and any(t in QUOTES for t in tokens[i + 1 : i + 40])) or i - last <= WINDOW
+                    quoted = (inside and i < closing) or i - last <= WINDOW
                     counts[2 if quoted else min(found, 1)] += 1
             return [*np.log1p(counts).tolist(), 100 * (counts[0] + counts[1]) / max(10, len(tokens))]
 
@@ -110,8 +114,16 @@ def training_texts(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFr
 
 
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per word of the labelled documents that are not held out: ``n`` documents with it, ``bad`` of them toxic."""
-    words = docs.select("doc_id", "text").join(known_labels(labels), "doc_id").select("toxic", F.explode(distinct_words()("text")).alias("term"))
+    """Per word of the labelled documents that are not held out: ``n`` documents with it, ``bad`` of them toxic.
+
+    Texts stay where they are read. Only the distinct words of labelled
+    documents meet the labels.
+    """
+    known = known_labels(labels)
+    key = F.xxhash64("doc_id")
+    terms = docs.select("doc_id", distinct_words(KeyFilter(known.select(key.alias("key"))))("text", key).alias("terms"))
+    labelled = filter_here(terms, F.col("terms").isNotNull()).join(known.hint("merge"), "doc_id")
+    words = labelled.select("toxic", F.explode("terms").alias("term"))
     return saved(words.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "word-counts")
 
 
@@ -147,6 +159,7 @@ def score(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Dat
     The lexicon comes from all labelled documents that are not held out, the
     weights of the model from up to ``most_rows`` of them.
     Without labelled rows of both kinds there is nothing to learn, and every score is 0.
+    A null text reads as empty. Rows without an id are scored like others and count as not held out.
     """
     texts = training_texts(docs, labels, most_rows)
     counts = word_counts(docs, labels)

@@ -255,3 +255,21 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert {k: (r.depth, r.status) for k, r in got.items()} == {
         "a": (0, "ok"), "b": (1, "missing y"), "c": (2, "arguments are not JSON"), "d": (None, "y is not BIGINT"), "e": (None, "circular"), "lost": (None, "no call")}
     assert got["a"].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
+
+
+def test_conversations_may_use_the_same_identifiers(spark):
+    # Made-up calls for the test.
+    calls = [(c, t, f"call_{t}", "add", '{"x":%d}' % c, ["call_1"] if t == 2 else []) for c in (1, 2) for t in (1, 2)] + [(None, 1, "call_1", "add", "{}", [])]
+    calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(c, t, f"call_{t}", f"{c}-{t}") for c, t in ((1, 1), (1, 2), (2, 2))], "conv_id long, turn long, call_id string, content string")
+    got = tool_calls.link(calls, results, {"add": {"x": ("BIGINT", True)}}).collect()
+    assert sorted((r.conv_id, r.call_id, r.depth, r.status) for r in got) == [
+        (1, "call_1", 0, "ok"), (1, "call_2", 1, "ok"), (2, "call_1", 0, "no result"), (2, "call_2", 1, "ok")]
+    assert {r.json for r in got if r.status == "ok"} == {'{"arguments":{"x":%d},"id":"call_%d","name":"add","result":"%d-%d"}' % (c, t, c, t) for c, t in ((1, 1), (1, 2), (2, 2))}
+
+
+def test_a_quotation_may_be_long(spark):
+    quote = toxicity.hit_features(("vrakkon",))  # made up for the test, stands for abuse
+    texts = ['"' + "word " * 60 + "vrakkon" + " word" * 60 + '"', '"' + "word " * 60 + "vrakkon", "vrakkon"]
+    quoted = [r.x[2] > 0 for r in docs_of(spark, texts).select(quote("text").alias("x")).collect()]
+    assert quoted == [True, False, False]
