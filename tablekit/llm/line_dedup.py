@@ -1,24 +1,23 @@
 """Removal of lines that repeat across documents, with an index that grows batch by batch.
 
 A line's key is the line without outer ASCII white space and with A-Z in lower
-case. Keys are kept as 128-bit hashes in sorted runs. A new batch is anti-joined
-with the runs, which tells the keys it is first to hold, and those become a run
-of their own; when a level holds ``fanout`` runs, they are merged into one run of
-the next level. So each key is rewritten only a few times however many
-batches arrive.
+case. All keys are kept as 128-bit hashes in sorted runs, each with the number of
+documents that hold it and the largest of their ids. A new batch adds a run of its own; once
+``fanout`` runs of one size stand side by side, they are merged into one. So each key
+is rewritten only a few times however many batches arrive. The runs then tell which
+lines are common, and which document keeps each of them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.storage import saved
-from tablekit.sources.catalog import checkpointed, fresh_path, read_table
+from tablekit.sources.catalog import folder_names, fresh_path, path_exists, read_table
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -43,69 +42,71 @@ def line_keys(min_chars: int):
 
 
 class LineRuns:
-    """Sorted runs of ``(key, doc_id)``: every key seen so far with the document that holds it.
+    """Sorted runs of ``(key, n, doc_id)`` in a folder: how many documents hold a line, and the largest id of them.
 
-    ``add`` takes a batch with one row per key. Runs are Parquet folders under
-    ``folder``; each is complete before it is listed, so a lost executor costs
-    a retry of the write and nothing else.
+    A run is named for the batches it covers, and counts once it is complete. A
+    merged run takes the place of those within its range, so a stop at any point
+    neither loses nor repeats a batch, and a later session opens the same folder and goes on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4):
         self.spark, self.folder, self.fanout = spark, folder, fanout
-        self.levels: dict[int, list[str]] = defaultdict(list)
-        self.written = 0
-
-    def _write(self, rows: DataFrame, level: int) -> None:
-        path = f"{self.folder}/level={level}/run-{self.written:06d}"
-        self.written += 1
-        rows.sortWithinPartitions("key").write.parquet(path)
-        self.levels[level].append(path)
-
-    def read(self) -> DataFrame | None:
-        """All keys held so far, or None before the first batch."""
-        paths = [p for runs in self.levels.values() for p in runs]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def add(self, batch: DataFrame) -> None:
-        """Add the keys of ``batch`` that no run holds yet."""
-        held = self.read()
-        new = batch if held is None else batch.join(held.select("key").hint("merge"), "key", "left_anti")
-        self._write(new, 0)
-        level = 0
-        while len(self.levels[level]) >= self.fanout:
-            merged = self.spark.read.parquet(*self.levels[level]).repartition("key")
-            self.levels[level] = []
-            self._write(merged, level + 1)
-            level += 1
+
+    def ranges(self) -> list[tuple[int, int]]:
+        """First and last batch of each run in force."""
+        names = [n for n in folder_names(self.spark, self.folder) if path_exists(self.spark, f"{self.folder}/{n}/_SUCCESS")]
+        found = [tuple(map(int, n.removeprefix("batches-").split("-"))) for n in names]
+        return sorted((a, b) for a, b in found if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in found))
+
+    def _path(self, first: int, last: int) -> str:
+        return f"{self.folder}/batches-{first:08d}-{last:08d}"
+
+    def read(self, ranges: list[tuple[int, int]] | None = None) -> DataFrame | None:
+        """Every key with its ``n`` and ``doc_id`` over all batches, or None before the first."""
+        paths = [self._path(*r) for r in ranges or self.ranges()]
+        return self.spark.read.parquet(*paths).groupBy("key").agg(F.sum("n").alias("n"), F.max("doc_id").alias("doc_id")) if paths else None
+
+    def add(self, lines: DataFrame) -> None:
+        """Add a batch with one row for each document (``doc_id``) and each ``key`` in it."""
+        taken = [int(n.rsplit("-", 1)[1]) for n in folder_names(self.spark, self.folder)]  # those cut short included
+        number = max(taken, default=-1) + 1
+        batch = lines.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("doc_id"))
+        batch.sortWithinPartitions("key").write.parquet(self._path(number, number))
+        level = 1
+        while True:
+            last = self.ranges()[-self.fanout :]
+            if len(last) < self.fanout or any(self._level(r) != level for r in last):
+                return
+            merged = self._path(last[0][0], last[-1][1])
+            if folder_names(self.spark, merged):
+                return  # a merge that was cut short; the runs stay as they are until the next one
+            self.read(last).sortWithinPartitions("key").write.parquet(merged)
+            level *= self.fanout
+
+    def _level(self, covered: tuple[int, int]) -> int:
+        """How many batches fit in a run of this size: a power of ``fanout``."""
+        level = 1
+        while level * self.fanout <= covered[1] - covered[0] + 1:
+            level *= self.fanout
+        return level
 
 
 def lines_to_drop(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
     """``doc_id`` and the array ``keys`` of the lines it loses.
 
     A key found in ``min_docs`` documents stays only in the largest ``doc_id``
-    holding it. Documents enter the runs from the largest ids down, so the first
-    to hold a key keeps it. A row counts as one document, also if its id
+    holding it. A row counts as one document, also if its id
     repeats; rows that tie for the largest id all keep the line. Rows without
-    an id count towards ``min_docs`` and lose no line.
+    an id count towards ``min_docs`` and lose no line. Ids may be of any type that has an order.
     """
     spark = docs.sparkSession
-    path = fresh_path(spark, "line-keys")
-    docs.select("doc_id", F.explode(line_keys(min_chars)("text")).alias("key")).write.parquet(path)
-    held = spark.read.parquet(path)
-    # saved first, so that the join may split the rows of a very common line over several tasks
-    common = saved(held.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("key"), "common-lines")
-    shared = checkpointed(held.join(common, "key").filter("doc_id IS NOT NULL"))
-    cuts = shared.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
-    edges = [None, *sorted(set(cuts), reverse=True), None]
+    held = saved(docs.select("doc_id", F.explode(line_keys(min_chars)("text")).alias("key")), "line-keys")
     runs = LineRuns(spark, fresh_path(spark, "line-runs"))
-    for upper, lower in zip(edges, edges[1:]):
-        batch = shared
-        if upper is not None:
-            batch = batch.filter(F.col("doc_id") <= upper)
-        if lower is not None:
-            batch = batch.filter(F.col("doc_id") > lower)
-        runs.add(batch.groupBy("key").agg(F.max("doc_id").alias("doc_id")))
-    lost = shared.join(runs.read(), ["key", "doc_id"], "left_anti")
+    for k in range(batches):
+        runs.add(held.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
+    # saved first, so that the join may split the rows of a very common line over several tasks
+    common = saved(runs.read().filter(F.col("n") >= min_docs).select("key", F.col("doc_id").alias("last")), "common-lines")
+    lost = held.join(common, "key").filter("doc_id != last")
     return lost.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 

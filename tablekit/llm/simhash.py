@@ -166,12 +166,12 @@ def groups(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFrame:
 def one_of_each(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Rows that repeat that id count as the same document, and one of them stays.
+    Rows that repeat that id count as the same document, and any one of them stays.
     Rows without an id always stay, as they can't be told apart.
     """
     first = groups(docs, size, max_bits).filter("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    copies = Window.partitionBy("id").orderBy("row")
+    copies = Window.partitionBy("id").orderBy("id")  # the order that the join leaves, so nothing is sorted again
     kept = rows.filter("id IS NOT NULL").join(first, "id", "left_semi").withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
     return kept.select("row.*").union(rows.filter("id IS NULL").select("row.*"))
 

@@ -1,17 +1,23 @@
 """Each text operator against a plain version of itself, on small rows with nulls, ties and repeats."""
 
+import base64
 import hashlib
+import os
 import random
+import re
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablekit.llm import archive_audit, byte_bpe, decontaminate, line_dedup, quality_rules, secret_scan, simhash, substring_dedup, tool_calls, toxicity
 from tablekit.llm.components import components
 from tablekit.llm.fuzzy_lexicon import FuzzyLexicon
 from tablekit.llm.suffix_array import suffix_array
 from tablekit.llm.trigrams import trigram_query
+from tablekit.sources.catalog import fresh_path, read_table
 
 COLUMNS = "doc_id long, text string, n_words string"  # an extra column whose name clashes with a result
 
@@ -66,14 +72,37 @@ def test_common_lines_stay_in_the_largest_document(spark):
     assert line_dedup.deduplicated(docs.filter("false")).count() == 0
 
 
-def test_line_runs_merge_and_keep_the_first_holder(spark):
-    from tablekit.sources.catalog import fresh_path
+def test_line_runs_add_up_and_can_be_reopened(spark):
+    folder = fresh_path(spark, "runs")
+    for k in range(5):  # each batch opens the folder anew, as a later session would
+        runs = line_dedup.LineRuns(spark, folder, fanout=2)
+        runs.add(spark.createDataFrame([("all", f"d{k}"), ("all", "a"), (f"{k}", f"d{k}")], "key string, doc_id string"))
+    # Made up for the test: a batch that stopped before it was complete.
+    spark.range(3).write.parquet(f"{folder}/batches-00000005-00000005/part")
+    runs = line_dedup.LineRuns(spark.newSession(), folder, fanout=2)
+    assert runs.ranges() == [(0, 3), (4, 4)]
+    runs.add(spark.createDataFrame([("all", "z")], "key string, doc_id string"))
+    assert {r.key: (r.n, r.doc_id) for r in runs.read().collect()} == {"all": (11, "z"), **{f"{k}": (1, f"d{k}") for k in range(5)}}
 
-    runs = line_dedup.LineRuns(spark, fresh_path(spark, "runs"), fanout=2)
-    for k in range(5):
-        runs.add(spark.createDataFrame([(b"all", k), (b"%d" % k, k)], "key binary, doc_id long"))
-    assert sorted((bytes(r.key), r.doc_id) for r in runs.read().collect()) == sorted([(b"all", 0), *((b"%d" % k, k) for k in range(5))])
-    assert sum(map(len, runs.levels.values())) == 2
+
+def test_common_lines_of_documents_with_text_ids(spark):
+    line = "a line that stands in many documents"
+    docs = spark.createDataFrame([("b", line), ("a", f"x\n{line}"), (None, line), ("c", f"{line} "), ("c", "short")], "doc_id string, text string")
+    assert sorted((r.doc_id or "", r.text) for r in line_dedup.deduplicated(docs).collect()) == [("", line), ("a", "x"), ("b", ""), ("c", f"{line} "), ("c", "short")]
+
+
+def test_lines_as_a_plain_version_cuts_them(spark):
+    rng = random.Random(21)
+    pool = [words(rng, rng.randint(2, 5)) for _ in range(30)]
+    texts = ["\n".join(rng.choice([str, str.upper, "\t{} ".format])(rng.choice(pool)) for _ in range(rng.randint(0, 12))) for _ in range(60)]
+    key = lambda x: x.strip(" \t\r\x0b\x0c").lower()
+    holders = {}
+    for i, t in enumerate(texts):
+        for k in {key(x) for x in t.split("\n")}:
+            holders.setdefault(k, []).append(i)
+    gone = lambda k, i: len(k) >= 20 and len(holders[k]) >= 3 and i != holders[k][-1]
+    want = {i: "\n".join(x for x in t.split("\n") if not gone(key(x), i)) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in line_dedup.deduplicated(docs_of(spark, texts)).collect()} == want != dict(enumerate(texts))
 
 
 def test_simhash_groups(spark, texts):
@@ -273,3 +302,87 @@ def test_a_quotation_may_be_long(spark):
     texts = ['"' + "word " * 60 + "vrakkon" + " word" * 60 + '"', '"' + "word " * 60 + "vrakkon", "vrakkon"]
     quoted = [r.x[2] > 0 for r in docs_of(spark, texts).select(quote("text").alias("x")).collect()]
     assert quoted == [True, False, False]
+
+
+def test_rows_without_an_id_are_searched_for_benchmark_items(spark):
+    rng = random.Random(22)
+    item, other = words(rng, 12), words(rng, 12)
+    docs = spark.createDataFrame([(None, f"x {item}"), (None, words(rng, 30)), (3, item), (3, "harmless"), (4, other)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item), (None, None), (7, other)], "item_id long, text string")
+    assert sorted(((r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()), key=str) == [(3, None), (4, 7), (None, None)]
+    kept = sorted(((r.doc_id, len(r.text.split())) for r in decontaminate.without_leaks(docs, items).collect()), key=str)
+    assert kept == [(3, 1), (None, 30)]
+
+
+def test_leaks_as_a_plain_version_finds_them(spark):
+    rng = random.Random(23)
+    items = [words(rng, rng.randint(5, 60)) for _ in range(25)]
+    def damaged(text):
+        parts = text.split()
+        for _ in range(rng.randint(0, 2)):
+            parts[rng.randrange(len(parts))] = "changed"
+        return " ".join(parts)
+    texts = [" ".join([words(rng, rng.randint(0, 300)), damaged(rng.choice(items)), words(rng, 20)]) for _ in range(80)]
+    shingles = lambda t: {tuple(w[i : i + 5]) for w in [t.split()] for i in range(len(w) - 4)}
+    want = {(i, k) for i, t in enumerate(texts) for k, x in enumerate(items) if 10 * len(shingles(t) & shingles(x)) >= 8 * len(shingles(x))}
+    found = decontaminate.leaks(docs_of(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+    assert 10 < len(want) < 80
+
+
+def test_one_of_each_keeps_columns_without_an_order(spark):
+    docs = spark.createDataFrame([(1, "a b c d", {"x": 1}), (1, "a b c d", {"x": 2}), (2, "a b c d", None), (None, "a b c d", {})], "doc_id long, text string, more map<string, int>")
+    assert sorted(str(r.doc_id) for r in simhash.one_of_each(docs).collect()) == ["1", "None"]
+
+
+def test_quality_counts_as_a_plain_version_counts(spark):
+    rng = random.Random(24)
+    texts = ["".join(rng.choices(["a", "b ", "c\n", " ", "\n", "é ", "#", "\t", "<", "a a a "], k=rng.randint(0, 80))) for _ in range(200)]
+
+    def counts(text):
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
+        lines, seen = 0, set()
+        for line in text.split("\n"):
+            lines += line in seen and bool(re.search(r"[^\x20\x09-\x0D]", line))
+            seen.add(line)
+        covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+        return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(covered)
+
+    rows = quality_rules.with_counts(docs_of(spark, texts)).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == {i: counts(t) for i, t in enumerate(texts)}
+
+
+def test_secrets_as_plain_expressions_find_them(spark):
+    rng = random.Random(25)
+    # Made-up fragments for the test; none is a real credential.
+    parts = ["password", "Token", "api_key", "=", ": ", '"', " ", "AKIA", "ABCD1234", "deadbeef0123", "é", "x", "\n", "secret"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
+    plain = [
+        (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 8),
+        (re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 16), (re.compile("[0-9a-f]+"), lambda m: len(m[0]) >= 32)]
+    want = {i: sorted([m.start(), k, m.end()] for k, (p, fits) in enumerate(plain) for m in p.finditer(t) if fits(m)) for i, t in enumerate(texts)}
+    got = {r.doc_id: [x for x in r.spans if x[1] < 3] for r in secret_scan.scan(docs_of(spark, texts)).collect()}
+    assert got == want and sum(map(len, want.values())) > 100
+
+
+def test_tokens_equal_those_of_another_library(spark, data_root):
+    path = byte_bpe.default_vocabulary()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    other = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    docs = read_table(spark, os.path.join(data_root, "sf0.001"), "documents")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    rows = byte_bpe.encoded(docs, byte_bpe.model_bytes(byte_bpe.read_ranks(path))).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: other.encode_ordinary(t) for i, t in texts.items()}
+
+
+def test_the_whole_pipeline(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    docs = read_table(spark, base, "documents")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = corpus_pipeline.run(spark, base).collect()
+    assert 0 < len(rows) < docs.count() and len({r.doc_id for r in rows}) == len(rows)
+    assert {r.doc_id for r in rows} <= set(texts) and all(r.round_trip for r in rows)
+    assert [name for name, _ in corpus_pipeline.STAGES] == ["quality rules", "line dedup", "near duplicates", "benchmark decontamination", "tokenization"]
+    assert corpus_pipeline.near_duplicates(spark, docs.filter("false"), base).columns == docs.columns
