@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablekit.plans import indicators as I
 from tablekit.sources.catalog import checkpointed
-from tablekit.sources.html_tables import extract_columns
-from tablekit.sources.region_lookup import PAGE_SPELLINGS, flatten_payloads, remap_values
+from tablekit.sources.html_tables import extract_cells, select_header_paths
+from tablekit.sources.region_lookup import ENTRY_SCHEMA, PAGE_SPELLINGS, flatten_payloads, remap_values
 
 ESTIMATE_PATH = ("World Bank[14]", "Estimate")
 ESTIMATE_YEAR_PATH = ("World Bank[14]", "Year")
@@ -18,19 +18,18 @@ POPULATION_SCHEMA = "array<struct<name: struct<common: string>, subregion: strin
 def forecasts_and_estimates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned forecasts, and cleaned estimates of the other source, from one parse of the newest good fetches.
 
-    The text cells are saved once for both, so a bad number in a superseded
-    fetch is never cast.
+    The wanted cells are saved once, so a bad number in a superseded fetch is
+    never cast. Each source's columns are picked on their own: a page that lacks those of one still gives the other.
     """
-    text = checkpointed(
-        extract_columns(
-            I.good_pages(pages),
-            [I.COUNTRY_PATH, I.GDP_PATH, I.YEAR_PATH, ESTIMATE_PATH, ESTIMATE_YEAR_PATH],
-            ["Country", "GDP_text", "Year_text", "other_GDP", "other_Year"],
-            carry=["release"],
-        ).join(I.newest_good_fetch_ids(pages), "page_id", "left_semi")
-    )
-    other = text.select("page_id", "release", "Country", F.col("other_GDP").alias("GDP_text"), F.col("other_Year").alias("Year_text"))
-    return I.clean_rows(text), I.clean_rows(other)
+    good = I.good_pages(pages)
+    sources = [[I.COUNTRY_PATH, I.GDP_PATH, I.YEAR_PATH], [I.COUNTRY_PATH, ESTIMATE_PATH, ESTIMATE_YEAR_PATH]]
+    wanted = [F.array(*map(F.lit, path)) for path in {p for paths in sources for p in paths}]
+    cells = extract_cells(good).where(F.col("header").isin(wanted)).join(I.newest_good_fetch_ids(pages), "page_id", "left_semi")
+    cells = checkpointed(cells)
+    forecasts, estimates = (
+        I.clean_rows(select_header_paths(cells, paths, ["Country", "GDP_text", "Year_text"]).join(good.select("page_id", "release"), "page_id"))
+        for paths in sources)
+    return forecasts, estimates
 
 
 def forecast_accuracy(forecasts: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -66,6 +65,29 @@ def gdp_per_capita(rows: DataFrame, people: DataFrame) -> DataFrame:
     ).withColumn("gdp_per_capita", F.col("gdp") * 1_000_000_000 / F.col("population"))
 
 
+def dated_regions(payloads: DataFrame) -> DataFrame:
+    """Every lookup entry in page spelling: ``Country, Region``, and ``fetched_at, payload_id, place``, which order them in time."""
+    entries = payloads.select("fetched_at", "payload_id", F.posexplode(F.from_json("body", ENTRY_SCHEMA)).alias("place", "e")).select(
+        "fetched_at", "payload_id", "place", F.col("e.name.common").alias("Country"), F.col("e.region").alias("Region"))
+    return remap_values(entries, PAGE_SPELLINGS, ["Country", "Region"]).where("Country IS NOT NULL")
+
+
+def regions_as_known(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """``rows`` (with ``Country`` and ``known_at``) and the ``Region`` of the last entry fetched until then.
+
+    Only the different pairs of territory and time are placed among the entries, so neither a
+    page of many rows nor a repeated entry adds to the sort. Without an entry so far, ``Region`` and ``region_fetched_at`` are null.
+    """
+    asked = rows.where("Country IS NOT NULL").select("Country", F.col("known_at").alias("fetched_at")).distinct()
+    found = F.struct("Region", "fetched_at").alias("found")
+    both = entries.select("Country", "fetched_at", "payload_id", "place", F.lit(False).alias("asks"), found).unionByName(
+        asked.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy("Country").orderBy("fetched_at", "asks", "payload_id", "place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("found", F.last("found", ignorenulls=True).over(so_far)).where("asks").select(
+        "Country", F.col("fetched_at").alias("known_at"), "found.Region", F.col("found.fetched_at").alias("region_fetched_at"))
+    return rows.join(placed, ["Country", "known_at"], "left")
+
+
 def _name_words(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
 
@@ -107,3 +129,10 @@ def region_lookup_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     pages, payloads = I.load_inputs(spark, base_dir)
     territories = checkpointed(I.clean_rows(I.latest_text_rows(pages)).select("Country").distinct())
     return lookup_gaps(territories, flatten_payloads(payloads).select(F.col("Country").alias("candidate")))
+
+
+def region_as_of_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cleaned page row with the region that the lookup gave when its page was fetched."""
+    pages, payloads = I.load_inputs(spark, base_dir)
+    rows = I.clean_rows(I.latest_text_rows(pages)).join(pages.select("page_id", F.col("fetched_at").alias("known_at")), "page_id")
+    return regions_as_known(checkpointed(rows), dated_regions(payloads)).select("release", "page_id", "Country", "GDP", "Year", "Region", "region_fetched_at")

@@ -3,7 +3,7 @@
 Input tables are Parquet files named ``<name>.parquet`` under a base folder.
 Jobs that must write (sinks, checkpoints, history tables) write under the
 shared folder the session names in ``spark.checkpoint.dir``; every run takes a
-new sub-folder, so runs never clash and nothing is deleted.
+new sub-folder, so runs never clash.
 """
 
 from __future__ import annotations
@@ -41,6 +41,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [x.getPath().getName() for x in fs.listStatus(at)] if fs.exists(at) else []
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, at = _file_system(spark, path)
+    fs.delete(at, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 

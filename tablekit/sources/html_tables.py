@@ -340,7 +340,7 @@ def _cells_of_batches(css_token: str):
 
 
 def _columns_of_batches(
-    css_token: str, paths: Sequence[Sequence[str]], names: Sequence[str], carry: Sequence[str]
+    css_token: str, paths: Sequence[Sequence[str]], names: Sequence[str], carry: Sequence[str], heads: bool
 ):
     wanted = [list(p) for p in paths]
 
@@ -361,7 +361,7 @@ def _columns_of_batches(
                     positions.append(hit[0] if hit else None)
                 if any(p is None for p in positions):
                     continue  # a page lacking a wanted header path gives no rows
-                for r, line in enumerate(body):
+                for r, line in [*([(-1, [])] if heads else []), *enumerate(body)]:
                     out["page_id"].append(int(page_id))
                     for c, values in zip(carry, carried):
                         out[c].append(values[i])
@@ -402,13 +402,16 @@ def extract_columns(
     css_token: str = "wikitable",
     carry: Sequence[str] = (),
     parse_tasks: int | None = None,
+    heads: bool = False,
 ) -> DataFrame:
     """One row per body row with the cells under each wanted header path.
 
     ``paths[i]`` is a full header path such as ``["IMF[1][13]", "Forecast"]``
     and becomes column ``names[i]``. A page whose table lacks any of the paths
     yields no rows. Columns named in ``carry`` are copied from the page to
-    each of its rows. Output columns: ``page_id, *carry, row_idx, *names``.
+    each of its rows. With ``heads``, every page that has the table also gives a
+    row with ``row_idx`` -1, so tables without body rows can be told from pages
+    without a table. Output columns: ``page_id, *carry, row_idx, *names``.
     """
     schema = StructType(
         [StructField("page_id", LongType())]
@@ -417,7 +420,7 @@ def extract_columns(
         + [StructField(n, StringType()) for n in names]
     )
     narrow = _split_for_parsing(pages.select("page_id", *carry, "html"), parse_tasks)
-    return narrow.mapInPandas(_columns_of_batches(css_token, paths, names, list(carry)), schema)
+    return narrow.mapInPandas(_columns_of_batches(css_token, paths, names, list(carry), heads), schema)
 
 
 def select_header_paths(cells: DataFrame, paths: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:

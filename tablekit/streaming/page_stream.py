@@ -10,10 +10,11 @@ Each micro-batch (``foreachBatch``) does, as ordinary batch Spark jobs:
 3. parse, clean and enrich only the surviving pages, exactly as the batch job
    does, and write them with their version row.
 
-Both writes go to ``.../batch=<id>`` folders in overwrite mode. The stream's
-checkpoint fixes the input of every batch id before it runs, so a batch
-replayed after a crash or a lost executor rewrites the same folder with the
-same rows: a restart neither loses nor repeats rows.
+Both writes go to ``.../batch=<id>`` folders, the rows first and the versions
+last. A batch counts once its versions are complete, so readers never see half of one.
+The stream's checkpoint fixes the input of every batch id before it runs, so a batch
+replayed after a crash or a lost executor writes the same rows again, or is left
+alone if it was complete: a restart neither loses nor repeats rows.
 
 The current table is a view: per URL, the rows of its newest stored version.
 A newer fetch of a URL replaces that URL's rows even when the new page yields
@@ -27,6 +28,10 @@ only complete snapshots are used. Reads take the newest complete snapshot
 plus the batch folders after it, each by its path.
 A replayed batch whose snapshot is already marked leaves it alone; one whose
 snapshot was cut short writes it again from the same input.
+
+With ``remove_folded``, the batch folders that a complete snapshot holds are
+removed, and so are all older snapshots but one. Only folders written since the
+stream was started go; those of an earlier run are no longer read, and whoever runs the stream may delete them.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekit.plans import indicators as I
-from tablekit.sources.catalog import folder_names, fresh_path, is_folder, path_exists, read_table
+from tablekit.sources.catalog import folder_names, fresh_path, is_folder, path_exists, read_table, remove_written
 from tablekit.sources.region_lookup import region_lookup
 
 VERSION_COLUMNS = ["url", "page_id", "fetched_at"]
@@ -55,6 +60,10 @@ def _newest_snapshot(spark: SparkSession, root: str, before: int | None = None)
     return max((k for k in marked if before is None or k < before), default=None)
 
 
+def _is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{_batch_folder(root, 'versions', batch_id)}/_SUCCESS")
+
+
 def _log(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
     """Stored ``part`` as of batches < ``before``: the newest snapshot and the batch folders after it.
 
@@ -64,7 +73,7 @@ def _log(spark: SparkSession, root: str, part: str, before: int | None = None) -
     upto = _newest_snapshot(spark, root, before)
     folders = [] if upto is None else [f"{root}/snapshots/upto={upto}/{part}"]
     batch_id = 0 if upto is None else upto + 1
-    while (before is None or batch_id < before) and path_exists(spark, _batch_folder(root, part, batch_id)):
+    while (before is None or batch_id < before) and _is_complete(spark, root, batch_id):
         folders.append(_batch_folder(root, part, batch_id))
         batch_id += 1
     return spark.read.parquet(*folders) if folders else None
@@ -118,6 +127,28 @@ def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
     )
 
 
+class WrittenFolders:
+    """The batches and snapshots that one run of the stream has written, which it may remove."""
+
+    def __init__(self):
+        self.batches: set[int] = set()
+        self.snapshots: set[int] = set()
+
+    def remove_folded(self, spark: SparkSession, root: str) -> None:
+        """Remove batches that the newest complete snapshot holds, and all snapshots before the one preceding it."""
+        upto = _newest_snapshot(spark, root)
+        if upto is None:
+            return
+        for batch_id in sorted(k for k in self.batches if k <= upto):
+            for part in ("versions", "rows"):
+                remove_written(spark, _batch_folder(root, part, batch_id))
+            self.batches.remove(batch_id)
+        for old in sorted(k for k in self.snapshots if k < upto)[:-1]:
+            for folder in ("snapshot_index", "snapshots"):  # unmarked first, so that it is never read half removed
+                remove_written(spark, f"{root}/{folder}/upto={old}")
+            self.snapshots.remove(old)
+
+
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -125,24 +156,41 @@ def process_batch(
     root: str,
     lookup: DataFrame,
     snapshot_every: int = SNAPSHOT_EVERY,
+    written: WrittenFolders | None = None,
 ) -> None:
     """Upsert one micro-batch of page fetches into the stored log under ``root``.
 
     The version choice reads only fetch metadata; the HTML is parsed where
     the batch is read and only the rows of new versions are kept. Every
-    ``snapshot_every``-th batch also folds the log into a snapshot.
+    ``snapshot_every``-th batch also folds the log into a snapshot; with
+    ``written``, the folders that it replaces are then removed.
     """
-    stored = _log(spark, root, "versions", before=batch_id)
-    newer = _newer_than_stored(_newest_good_versions(batch), stored).persist()
-    try:
-        newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(_batch_folder(root, "versions", batch_id))
-        text = I.page_table_text(I.good_pages(batch)).join(newer.select("page_id"), "page_id", "left_semi")
-        rows = I.enrich_with_region(I.clean_rows(text), lookup).select(*I.CLEAN_COLUMNS)
-        rows.write.mode("overwrite").parquet(_batch_folder(root, "rows", batch_id))
-    finally:
-        newer.unpersist()
+    folded = _newest_snapshot(spark, root)
+    if (folded is None or folded < batch_id) and not _is_complete(spark, root, batch_id):
+        stored = _log(spark, root, "versions", before=batch_id)
+        newer = _newer_than_stored(_newest_good_versions(batch), stored).persist()
+        try:
+            text = I.page_table_text(I.good_pages(batch)).join(newer.select("page_id"), "page_id", "left_semi")
+            rows = I.enrich_with_region(I.clean_rows(text), lookup).select(*I.CLEAN_COLUMNS)
+            rows.write.mode("overwrite").parquet(_batch_folder(root, "rows", batch_id))
+            newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(_batch_folder(root, "versions", batch_id))
+        finally:
+            newer.unpersist()
+        if written is not None:
+            written.batches.add(batch_id)
     if (batch_id + 1) % snapshot_every == 0:
+        fold(spark, root, batch_id, written)
+
+
+def fold(spark: SparkSession, root: str, batch_id: int, written: WrittenFolders | None = None) -> None:
+    """Fold the log up to ``batch_id`` into a snapshot, then remove what ``written`` may remove."""
+    newest = _newest_snapshot(spark, root)
+    if newest is None or newest < batch_id:
         _write_snapshot(spark, root, batch_id)
+        if written is not None:
+            written.snapshots.add(batch_id)
+    if written is not None:
+        written.remove_folded(spark, root)
 
 
 def start_ingest(
@@ -154,6 +202,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     snapshot_every: int = SNAPSHOT_EVERY,
+    written: WrittenFolders | None = None,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in folder ``pages_dir``.
 
@@ -161,7 +210,8 @@ def start_ingest(
     folder of several). ``root`` keeps the stream checkpoint, the region
     lookup and the stored log; starting again with the same ``root`` resumes
     from saved progress. ``snapshot_every`` sets how many batches pass
-    between snapshots of the log.
+    between snapshots of the log. With ``written``, folders that a snapshot
+    replaces are removed.
     """
     lookup_path = f"{root}/lookup"
     if not path_exists(spark, f"{lookup_path}/_SUCCESS"):  # absent, or cut short
@@ -179,7 +229,7 @@ def start_ingest(
     stream = reader.parquet(pages_dir)
 
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: process_batch(spark, df, batch_id, root, lookup, snapshot_every)
+        lambda df, batch_id: process_batch(spark, df, batch_id, root, lookup, snapshot_every, written)
     ).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -193,14 +243,48 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
     return state[1]
 
 
-def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the page table through the ETL until all of it is read; return the kept table."""
-    root = fresh_path(spark, "page_stream")
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest complete batch, folded or not; None before the first."""
+    batch_id = _newest_snapshot(spark, root)
+    following = 0 if batch_id is None else batch_id + 1
+    while _is_complete(spark, root, following):
+        batch_id, following = following, following + 1
+    return batch_id
+
+
+def newest_snapshot_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per URL of the newest snapshot, the fetch it keeps and the number of its rows."""
+    upto = _newest_snapshot(spark, root)
+    if upto is None:
+        return spark.createDataFrame([], "url STRING, page_id BIGINT, fetched_at TIMESTAMP, row_count BIGINT")
+    versions, rows = (spark.read.parquet(f"{root}/snapshots/upto={upto}/{part}") for part in ("versions", "rows"))
+    counts = rows.groupBy("page_id").agg(F.count("*").alias("row_count"))
+    return versions.join(counts, "page_id", "left").select("url", "page_id", "fetched_at", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
+def _stream_table(spark: SparkSession, base_dir: str, root: str, written: WrittenFolders | None = None) -> None:
+    """Stream the whole page table through the ETL into ``root``."""
     payloads = read_table(spark, base_dir, "region_payloads")
     table = f"{base_dir.rstrip('/')}/gdp_pages.parquet"
     if is_folder(spark, table):
-        query = start_ingest(spark, table, payloads, root)
+        query = start_ingest(spark, table, payloads, root, written=written)
     else:  # a stream reads folders: pick the one file by its name
-        query = start_ingest(spark, base_dir, payloads, root, file_glob="gdp_pages.parquet")
+        query = start_ingest(spark, base_dir, payloads, root, file_glob="gdp_pages.parquet", written=written)
     query.awaitTermination()
+
+
+def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the page table through the ETL until all of it is read; return the kept table."""
+    root = fresh_path(spark, "page_stream")
+    _stream_table(spark, base_dir, root)
     return current_rows(spark, root)
+
+
+def page_stream_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the page table, keep its store small on the way, and return what the last snapshot keeps per URL."""
+    root, written = fresh_path(spark, "page_stream"), WrittenFolders()
+    _stream_table(spark, base_dir, root, written)
+    last = last_batch(spark, root)
+    if last is not None:
+        fold(spark, root, last, written)
+    return newest_snapshot_pages(spark, root)

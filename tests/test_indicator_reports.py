@@ -4,9 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.operators.profiling import linear_model
 from tablekit.plans import indicator_reports as R
+from tablekit.plans import indicators as I
 from tablekit.plans import vehicles
 
 
@@ -61,3 +63,32 @@ def test_undetermined_model_fails(spark):
     same = spark.createDataFrame([(float(i), float(i), 2.0 * i) for i in range(9)], "y DOUBLE, a DOUBLE, b DOUBLE")
     with pytest.raises(ValueError, match="determine"):
         linear_model(same, "y", ["a", "b"])
+
+
+def test_pages_without_estimates_keep_their_forecasts(spark, data_root):
+    pages, _ = I.load_inputs(spark, os.path.join(data_root, "sf0.001"))
+    forecasts, estimates = R.forecasts_and_estimates(pages)
+    assert rows(forecasts) == rows(I.clean_rows(I.latest_text_rows(pages)))
+    assert estimates.count() > 0
+    without, none = R.forecasts_and_estimates(pages.withColumn("html", F.replace("html", F.lit("World Bank"), F.lit("Other"))))
+    assert (without.count(), none.count()) == (forecasts.count(), 0)
+
+
+def test_regions_as_known_at_the_time(spark):
+    payloads = spark.createDataFrame([
+        (1, 10, '[{"name":{"common":"A"},"region":"old"},{"name":{"common":"A"},"region":"first"},{"name":{"common":"Zyphia-Est"},"region":"Z"}]'),
+        (3, 20, '[{"name":{"common":"A"}}]'), (2, 20, '[{"name":{"common":"A"},"region":"tie"}]'), (4, 30, '[{"name":{"common":"A"},"region":"new"}]'), (5, 1, None),
+    ], "payload_id BIGINT, fetched_at INT, body STRING")
+    asked = [("A", 9), ("A", 10), ("A", 10), ("A", 19), ("A", 25), ("A", 99), ("East Zyphia", 50), ("B", 50), (None, 50)]
+    got = R.regions_as_known(spark.createDataFrame(asked, "Country STRING, known_at INT"), R.dated_regions(payloads))
+    assert rows(got.select("Country", "known_at", "Region", "region_fetched_at")) == sorted([
+        ("A", 9, None, None), ("A", 10, "first", 10), ("A", 10, "first", 10), ("A", 19, "first", 10), ("A", 25, None, 20), ("A", 99, "new", 30),
+        ("East Zyphia", 50, "Z", 10), ("B", 50, None, None), (None, 50, None, None)], key=str)
+
+
+def test_region_as_of_fetch_keeps_every_cleaned_row(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    got = R.region_as_of_fetch(spark, base)
+    pages, _ = I.load_inputs(spark, base)
+    assert rows(got.select("page_id", "release", "Country", "GDP", "Year")) == rows(I.clean_rows(I.latest_text_rows(pages)))
+    assert got.where("region_fetched_at IS NOT NULL").count() > 0
