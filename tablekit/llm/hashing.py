@@ -11,7 +11,7 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 class WordHashes(dict):
     """Remembers the hashes of words; forgets them all when there are more than ``most``."""
 
-    def __init__(self, most: float = 1_000_000):
+    def __init__(self, most: float = 300_000):
         self.most = most
 
     def __missing__(self, word: bytes) -> int:

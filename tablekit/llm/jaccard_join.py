@@ -18,14 +18,17 @@ that anybody else makes is done with. The others may also do without their
 candidates. What is left meets by part and is verified on the full sets.
 
 **Large groups.** Equal sets are one node from the start. In each group that
-shares a part, documents are first compared with one of them only. Pairs that
-are still in different components afterwards are compared in full, so no link is
-missed and a group of near copies never turns into all of its pairs.
+shares a part, documents are first compared with one of them only, which connects
+most near copies. Those still in different components afterwards are compared by
+short sketches of a few bits for each shingle, block by block where they are stored,
+and only pairs whose sketches differ in few enough bits become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,25 +61,34 @@ def _digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def offers(shingles: np.ndarray) -> np.ndarray:
-    """Keys of the parts that a set offers, in its own size band and, where a partner may be there, in the one below.
+def bands(n: int) -> list[int]:
+    """The bands in which a set of ``n`` shingles may have partners: its own and, near the edge, the one below.
 
-    A band is the power of two up to its least size. The key's last bits tell the band.
+    A band is the power of two up to its least size. Sets of fewer than four shingles link with equal sets only.
     """
+    own = n.bit_length() - 1
+    return [] if n < 4 else [own, own - 1] if -(-4 * n // 5) < 1 << own else [own]
+
+
+@lru_cache(maxsize=None)
+def part_edges(band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of a band begin and end among all hashes, and a number for each part that tells it from others."""
+    parts = (1 << band) // 2 + spare_offers(band)
+    starts = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    return np.append(starts, np.uint64(2**64 - 1)), mixed(np.arange(1, parts + 1, dtype=np.uint64))
+
+
+def offers(shingles: np.ndarray) -> np.ndarray:
+    """Keys of the parts that a set offers in each of its bands. The key's last bits tell the band."""
     n, out = len(shingles), []
     running = np.append(np.uint64(0), np.bitwise_xor.accumulate(shingles))
-    own = n.bit_length() - 1
-    for band in (own, own - 1):
-        if n < 4 or (band < own and -(-4 * n // 5) >= 1 << own):
-            continue  # sets of fewer than four shingles link with equal sets only
-        spare = spare_offers(band)
-        parts = (1 << band) // 2 + spare
-        edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
-        cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [n]))
-        held, value = np.diff(cuts), running[cuts[1:]] ^ running[cuts[:-1]]
-        order = np.lexsort((value, -held))[: n // 4 + spare]
-        keys = mixed(value[order] + mixed((order + 1).astype(np.uint64)))
-        out.append(keys & ~np.uint64(63) | np.uint64(band))
+    for band in bands(n):
+        edges, salts = part_edges(band)
+        cuts = np.searchsorted(shingles, edges)
+        held, ends = np.diff(cuts), running[cuts]
+        value = ends[1:] ^ ends[:-1]
+        order = np.lexsort((value, -held))[: n // 4 + spare_offers(band)]
+        out.append(mixed(value[order] + salts[order]) & ~np.uint64(63) | np.uint64(band))
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
@@ -146,34 +158,95 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return saved(docs.select("text").mapInPandas(of, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
 
 
-def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) of nodes whose sets are similar enough."""
-    pairs = saved(pairs.distinct(), "pairs")
-    sets = shingle_sets(docs, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
+    both = pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return saved(both.filter(100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
 
 
 def still_apart(met: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``met`` under keys where several components meet, with the component as ``root``."""
+    """The rows of ``met`` under keys where several components meet, with the component as ``root`` and the rows under the key as ``held``."""
     rooted = met.select("key", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = saved(rooted, "rooted")
-    mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("key")
-    return saved(rooted.join(mixed_keys, "key", "left_semi"), "apart")
+    several = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("held"))
+    return saved(rooted.join(several.filter("least != most").select("key", "held"), "key"), "apart")
+
+
+def short_sketches(sets: DataFrame) -> DataFrame:
+    """``node``, ``band``, ``size`` and ``bits`` for each band of each node: two to four bits for a shingle, 4096 at most.
+
+    Every shingle flips one bit, so the bits in which two sketches differ are no more than the shingles in which the sets do.
+    """
+
+    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for node, shingles in zip(batch["node"], batch["shingles"]):
+                for band in bands(len(shingles)):
+                    width = min(4096, max(64, 4 << band))
+                    flips = np.bincount(np.asarray(shingles).view(np.uint64) % np.uint64(width), minlength=width)
+                    rows.append((node, band, len(shingles), np.packbits(flips % 2 == 1).tobytes()))
+            yield pd.DataFrame(rows, columns=["node", "band", "size", "bits"])
+
+    return sets.mapInPandas(of, "node binary, band int, size long, bits binary")
+
+
+def _close(node: np.ndarray, root: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Pairs of one cell from different components whose sketches allow a link."""
+    table = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(node), -1)
+    number: dict[bytes, int] = {}
+    of = np.array([number.setdefault(r, len(number)) for r in root])
+    for i in range(len(node) - 1 if len(number) > 1 else 0):
+        differing = np.bitwise_count(table[i + 1 :] ^ table[i]).sum(axis=1, dtype=np.int64)
+        for j in np.flatnonzero((9 * differing <= sizes[i + 1 :] + sizes[i]) & (of[i + 1 :] != of[i])).tolist():
+            yield node[i], node[i + 1 + j]
+
+
+def close_pairs(apart: DataFrame, sketches: DataFrame, block: int = 1000) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a key, are in different components and may link by their sketches.
+
+    The rows of a key are dealt into blocks and every two blocks are a cell of
+    their own, so a task never holds more than two blocks of a key.
+    """
+    blocks = F.ceil(F.col("held") / block).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    rows = (
+        apart.withColumn("band", F.col("key").bitwiseAND(F.lit(63)).cast("int")).join(sketches, ["node", "band"])
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root", "size", "bits")
+    )
+
+    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun = None
+        for batch in chain(batches, [None]):  # None: no more to come
+            whole = begun if batch is None else batch if begun is None else pd.concat([begun, batch], ignore_index=True)
+            if whole is None:
+                return
+            cell = whole[["key", "i", "j"]].to_numpy()
+            edges = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()]
+            if batch is None:
+                edges.append(len(whole))
+            node, root, sizes, bits = (whole[c].to_numpy() for c in ("node", "root", "size", "bits"))
+            found = [pair for a, b in zip(edges, edges[1:]) for pair in _close(node[a:b], root[a:b], sizes[a:b], bits[a:b])]
+            begun = whole.iloc[edges[-1] :]  # the last cell may go on in the next batch
+            yield pd.DataFrame(found, columns=["a", "b"], dtype=object)
+
+    cells = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return cells.mapInPandas(of, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def all_links(docs: DataFrame, met: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect whatever is connected."""
+    sets = shingle_sets(docs, met.select("node"))
     links = None
     for turn in range(ROUNDS):
         first = met.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("first"))
-        found = similar(met.join(first, "key").filter("node != first").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")), docs)
+        found = similar(met.join(first, "key").filter("node != first").select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")), sets)
         links = found if links is None else links.union(found)
         met = still_apart(met, links)
-    other = met.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
-    return links.union(similar(met.join(other, "key").filter("root < other_root").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")), docs))
+    return links.union(similar(close_pairs(met, short_sketches(sets)), sets))
 
 
 def groups(docs: DataFrame) -> DataFrame:
