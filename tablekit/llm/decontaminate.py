@@ -23,8 +23,8 @@ SHINGLE = [f"w{i}" for i in range(SIZE)]
 
 
 def row_key(identifier: str) -> Column:
-    """Tells rows apart by id and text, so that rows without an id are judged as well."""
-    return F.concat_ws(":", F.col(identifier).cast("string"), F.hex(F.xxhash64("text")))
+    """Tells rows apart by a 64-bit hash of id and text, so that rows without an id are judged as well."""
+    return F.xxhash64(F.col(identifier).cast("string"), "text")
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def found_leaks(docs: DataFrame, items: DataFrame, share: float) -> DataFrame:
     tokens = texts.select("row", plain_words(F.col("text")).alias("tokens"))
     hashed = shingle_rows(tokens, "tokens", SIZE, ["row"]).select("row", F.xxhash64(*SHINGLE).alias("h"))
     candidates = saved(hashed.join(sketch, "h").select("row", "item").distinct(), "candidates")
-    suspects = candidates.select("row").distinct()
+    suspects = saved(candidates.select("row").distinct(), "suspects")  # of known size, so texts stay in place while it is small
     read_again = texts.join(suspects, "row", "left_semi").select("row", "doc_id", plain_words(F.col("text")).alias("tokens"))
     found = (
         shingle_rows(read_again, "tokens", SIZE, ["row", "doc_id"])
