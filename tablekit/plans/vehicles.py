@@ -92,9 +92,9 @@ def _describe_sql(quartiles: bool) -> str:
     parts = []
     for c in NUMERIC_COLUMNS:
         q = (
-            f"quantile_cont({c}, 0.25), quantile_cont({c}, 0.5), quantile_cont({c}, 0.75)"
+            f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75"
             if quartiles
-            else "NULL, NULL, NULL"
+            else "NULL AS q25, NULL AS q50, NULL AS q75"
         )
         parts.append(
             f"SELECT '{c}' AS column, count({c}) AS count, avg({c})::DOUBLE AS mean, "

@@ -57,3 +57,24 @@ def spark_rows(df) -> list[tuple]:
 
 def sql_rows(con, sql: str) -> list[tuple]:
     return normalized_rows(con.execute(sql).fetchall())
+
+
+KINDS = {
+    "integer": ("tinyint", "smallint", "int", "integer", "bigint", "hugeint"), "float": ("float", "double"), "text": ("string", "varchar"),
+    "timestamp": ("timestamp", "timestamp_ntz", "timestamp with time zone"),
+}
+
+
+def _kind(type_name: str) -> str:
+    """What both engines call a type, widths and precisions apart."""
+    name = type_name.lower().split("(")[0]
+    return next((kind for kind, names in KINDS.items() if name in names), name)
+
+
+def spark_columns(df) -> list[tuple[str, str]]:
+    """Name and kind of type of every column."""
+    return [(name, _kind(t)) for name, t in df.dtypes]
+
+
+def sql_columns(con, sql: str) -> list[tuple[str, str]]:
+    return [(r[0], _kind(str(r[1]))) for r in con.execute(f"DESCRIBE {sql}").fetchall()]

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from tablekit.plans import sales_reports, store, store_changes, vehicles
-from tests.oracle import duck, spark_rows, sql_rows
+from tests.oracle import duck, spark_columns, spark_rows, sql_columns, sql_rows
 
 
 def _pairs():
@@ -37,6 +37,6 @@ def test_pairs_found():
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_query_matches_sql(spark, data_root, folder, name, fn, sql):
     base = os.path.join(data_root, folder)
-    got = spark_rows(fn(spark, base))
-    want = sql_rows(duck(base), sql)
-    assert got == want
+    result, con = fn(spark, base), duck(base)
+    assert spark_columns(result) == sql_columns(con, sql)
+    assert spark_rows(result) == sql_rows(con, sql)
