@@ -47,6 +47,25 @@ def remove_written(spark: SparkSession, path: str) -> None:
     fs.delete(at, True)
 
 
+def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name to read table ``name`` from as a stream, which reads folders only."""
+    table = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return (table, None) if is_folder(spark, table) else (base_dir, f"{name}.parquet")
+
+
+def parquet_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The Parquet files that lie or arrive in ``folder`` as a stream, with the schema of those there now."""
+    batch_reader, reader = spark.read, spark.readStream
+    if file_glob is not None:
+        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.schema(batch_reader.parquet(folder).schema).parquet(folder)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 

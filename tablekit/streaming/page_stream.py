@@ -41,42 +41,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekit.plans import indicators as I
-from tablekit.sources.catalog import folder_names, fresh_path, is_folder, path_exists, read_table, remove_written
+from tablekit.sources.catalog import fresh_path, parquet_stream, path_exists, read_table, stream_location
 from tablekit.sources.region_lookup import region_lookup
+from tablekit.streaming.batch_log import BatchLog, WrittenFolders
 
 VERSION_COLUMNS = ["url", "page_id", "fetched_at"]
 SNAPSHOT_EVERY = 16
 ROW_SCHEMA = "release STRING, page_id BIGINT, Country STRING, GDP DOUBLE, Year BIGINT, Region STRING"
 
 
-def _batch_folder(root: str, part: str, batch_id: int) -> str:
-    return f"{root}/{part}/batch={batch_id}"
-
-
-def _newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The largest batch id < ``before`` with a complete snapshot, from the names of the markers."""
-    marked = [int(name.removeprefix("upto=")) for name in folder_names(spark, f"{root}/snapshot_index")
-              if name.startswith("upto=")]
-    return max((k for k in marked if before is None or k < before), default=None)
-
-
-def _is_complete(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{_batch_folder(root, 'versions', batch_id)}/_SUCCESS")
-
-
-def _log(spark: SparkSession, root: str, part: str, before: int | None = None) -> DataFrame | None:
-    """Stored ``part`` as of batches < ``before``: the newest snapshot and the batch folders after it.
-
-    Batch ids follow one another, so the folders are found by name, and those
-    that the snapshot covers are never listed.
-    """
-    upto = _newest_snapshot(spark, root, before)
-    folders = [] if upto is None else [f"{root}/snapshots/upto={upto}/{part}"]
-    batch_id = 0 if upto is None else upto + 1
-    while (before is None or batch_id < before) and _is_complete(spark, root, batch_id):
-        folders.append(_batch_folder(root, part, batch_id))
-        batch_id += 1
-    return spark.read.parquet(*folders) if folders else None
+def _page_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, root, ("rows", "versions"))
 
 
 def _newest_good_versions(batch: DataFrame) -> DataFrame:
@@ -106,49 +81,14 @@ def _newer_than_stored(candidates: DataFrame, stored: DataFrame | None) -> DataF
 
 def _state(spark: SparkSession, root: str, before: int | None = None) -> tuple[DataFrame, DataFrame] | None:
     """(newest version per URL, its rows) as of batches < ``before``; None before any batch."""
-    versions = _log(spark, root, "versions", before)
-    rows = _log(spark, root, "rows", before)
+    log = _page_log(spark, root)
+    versions, rows = log.read("versions", before), log.read("rows", before)
     if versions is None or rows is None:
         return None
     winners = _newest_versions(versions)
     return winners, rows.join(winners.select("page_id"), "page_id", "left_semi").select(*I.CLEAN_COLUMNS)
 
 
-def _write_snapshot(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Fold the log up to and including ``batch_id`` into one snapshot, then mark it complete."""
-    if path_exists(spark, f"{root}/snapshot_index/upto={batch_id}/_SUCCESS"):
-        return  # written before this batch was replayed; its input has not changed
-    winners, rows = _state(spark, root, before=batch_id + 1)
-    folder = f"{root}/snapshots/upto={batch_id}"
-    winners.write.mode("overwrite").parquet(f"{folder}/versions")
-    rows.write.mode("overwrite").parquet(f"{folder}/rows")
-    spark.range(1).select(F.lit(True).alias("complete")).write.mode("overwrite").parquet(
-        f"{root}/snapshot_index/upto={batch_id}"
-    )
-
-
-class WrittenFolders:
-    """The batches and snapshots that one run of the stream has written, which it may remove."""
-
-    def __init__(self):
-        self.batches: set[int] = set()
-        self.snapshots: set[int] = set()
-
-    def remove_folded(self, spark: SparkSession, root: str) -> None:
-        """Remove batches that the newest complete snapshot holds, and all snapshots before the one preceding it."""
-        upto = _newest_snapshot(spark, root)
-        if upto is None:
-            return
-        for batch_id in sorted(k for k in self.batches if k <= upto):
-            for part in ("versions", "rows"):
-                remove_written(spark, _batch_folder(root, part, batch_id))
-            self.batches.remove(batch_id)
-        for old in sorted(k for k in self.snapshots if k < upto)[:-1]:
-            for folder in ("snapshot_index", "snapshots"):  # unmarked first, so that it is never read half removed
-                remove_written(spark, f"{root}/{folder}/upto={old}")
-            self.snapshots.remove(old)
-
-
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -165,15 +105,15 @@ def process_batch(
     ``snapshot_every``-th batch also folds the log into a snapshot; with
     ``written``, the folders that it replaces are then removed.
     """
-    folded = _newest_snapshot(spark, root)
-    if (folded is None or folded < batch_id) and not _is_complete(spark, root, batch_id):
-        stored = _log(spark, root, "versions", before=batch_id)
+    log = _page_log(spark, root)
+    if not log.holds(batch_id):
+        stored = log.read("versions", before=batch_id)
         newer = _newer_than_stored(_newest_good_versions(batch), stored).persist()
         try:
             text = I.page_table_text(I.good_pages(batch)).join(newer.select("page_id"), "page_id", "left_semi")
             rows = I.enrich_with_region(I.clean_rows(text), lookup).select(*I.CLEAN_COLUMNS)
-            rows.write.mode("overwrite").parquet(_batch_folder(root, "rows", batch_id))
-            newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(_batch_folder(root, "versions", batch_id))
+            rows.write.mode("overwrite").parquet(log.folder("rows", batch_id))
+            newer.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(log.folder("versions", batch_id))
         finally:
             newer.unpersist()
         if written is not None:
@@ -184,13 +124,15 @@ def process_batch(
 
 def fold(spark: SparkSession, root: str, batch_id: int, written: WrittenFolders | None = None) -> None:
     """Fold the log up to ``batch_id`` into a snapshot, then remove what ``written`` may remove."""
-    newest = _newest_snapshot(spark, root)
+    log = _page_log(spark, root)
+    newest = log.newest_snapshot()
     if newest is None or newest < batch_id:
-        _write_snapshot(spark, root, batch_id)
+        winners, rows = _state(spark, root, before=batch_id + 1)
+        log.write_snapshot(batch_id, {"versions": winners, "rows": rows})
         if written is not None:
             written.snapshots.add(batch_id)
     if written is not None:
-        written.remove_folded(spark, root)
+        written.remove_folded(log)
 
 
 def start_ingest(
@@ -218,16 +160,7 @@ def start_ingest(
         region_lookup(payloads).write.mode("overwrite").parquet(lookup_path)
     lookup = spark.read.parquet(lookup_path)
 
-    batch_reader = spark.read
-    reader = spark.readStream
-    if file_glob is not None:
-        batch_reader = batch_reader.option("pathGlobFilter", file_glob)
-        reader = reader.option("pathGlobFilter", file_glob)
-    reader = reader.schema(batch_reader.parquet(pages_dir).schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(pages_dir)
-
+    stream = parquet_stream(spark, pages_dir, file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: process_batch(spark, df, batch_id, root, lookup, snapshot_every, written)
     ).option("checkpointLocation", f"{root}/checkpoint")
@@ -245,19 +178,16 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """The newest complete batch, folded or not; None before the first."""
-    batch_id = _newest_snapshot(spark, root)
-    following = 0 if batch_id is None else batch_id + 1
-    while _is_complete(spark, root, following):
-        batch_id, following = following, following + 1
-    return batch_id
+    return _page_log(spark, root).last_batch()
 
 
 def newest_snapshot_pages(spark: SparkSession, root: str) -> DataFrame:
     """Per URL of the newest snapshot, the fetch it keeps and the number of its rows."""
-    upto = _newest_snapshot(spark, root)
+    log = _page_log(spark, root)
+    upto = log.newest_snapshot()
     if upto is None:
         return spark.createDataFrame([], "url STRING, page_id BIGINT, fetched_at TIMESTAMP, row_count BIGINT")
-    versions, rows = (spark.read.parquet(f"{root}/snapshots/upto={upto}/{part}") for part in ("versions", "rows"))
+    versions, rows = (spark.read.parquet(log.snapshot_folder(part, upto)) for part in ("versions", "rows"))
     counts = rows.groupBy("page_id").agg(F.count("*").alias("row_count"))
     return versions.join(counts, "page_id", "left").select("url", "page_id", "fetched_at", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
@@ -265,11 +195,8 @@ def newest_snapshot_pages(spark: SparkSession, root: str) -> DataFrame:
 def _stream_table(spark: SparkSession, base_dir: str, root: str, written: WrittenFolders | None = None) -> None:
     """Stream the whole page table through the ETL into ``root``."""
     payloads = read_table(spark, base_dir, "region_payloads")
-    table = f"{base_dir.rstrip('/')}/gdp_pages.parquet"
-    if is_folder(spark, table):
-        query = start_ingest(spark, table, payloads, root, written=written)
-    else:  # a stream reads folders: pick the one file by its name
-        query = start_ingest(spark, base_dir, payloads, root, file_glob="gdp_pages.parquet", written=written)
+    folder, file_glob = stream_location(spark, base_dir, "gdp_pages")
+    query = start_ingest(spark, folder, payloads, root, file_glob=file_glob, written=written)
     query.awaitTermination()
 
 

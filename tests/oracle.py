@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "gdp_pages", "region_payloads", "customers", "employees", "invoices",
-    "artists", "albums", "genres", "tracks", "car_specs",
+    "artists", "albums", "genres", "tracks", "car_specs", "events",
 ]
 
 

@@ -70,12 +70,12 @@ def test_snapshots_keep_the_same_table(spark, data_root):
     for i in range(2):
         pq.write_table(parts[i], os.path.join(incoming, f"part-{i}.parquet"))
     S.start_ingest(spark, incoming, payloads, root, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
-    assert S._newest_snapshot(spark, root) == 1
+    assert S._page_log(spark, root).newest_snapshot() == 1
     for i in range(2, 4):
         pq.write_table(parts[i], os.path.join(incoming, f"part-{i}.parquet"))
     S.start_ingest(spark, incoming, payloads, root, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
-    assert S._newest_snapshot(spark, root) == 3
-    assert S._newest_snapshot(spark, root, before=3) == 1
+    assert S._page_log(spark, root).newest_snapshot() == 3
+    assert S._page_log(spark, root).newest_snapshot(before=3) == 1
 
     want = _bag(I.cleaned_from(spark, base))
     assert _bag(S.current_rows(spark, root)) == want
@@ -85,7 +85,7 @@ def test_snapshots_keep_the_same_table(spark, data_root):
     snap = spark.read.parquet(f"{root}/snapshots/upto=3/versions")
     assert snap.count() == snap.select("url").distinct().count()
     # Asking again for a marked snapshot keeps it as it is.
-    S._write_snapshot(spark, root, 3)
+    S.fold(spark, root, 3)
     assert _bag(S.current_rows(spark, root)) == want
     # The snapshot before the last batch matches a fold of batches 0..2 alone.
     unfolded = spark.read.parquet(f"{root}/rows").where("batch <= 2").drop("batch")
@@ -98,7 +98,7 @@ def test_snapshots_keep_the_same_table(spark, data_root):
     spark.createDataFrame([], S.ROW_SCHEMA).select(*I.CLEAN_COLUMNS).write.parquet(
         f"{root}/snapshots/upto=5/rows"
     )
-    assert S._newest_snapshot(spark, root) == 3
+    assert S._page_log(spark, root).newest_snapshot() == 3
     assert _bag(S.current_rows(spark, root)) == want
 
 
