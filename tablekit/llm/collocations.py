@@ -35,6 +35,7 @@ BREAK = b"\n"
 #: Characters that end a piece of text, which phrases don't cross; a tab separates words like a space.
 TO_BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 WORDS_AT_ONCE = 4_000_000  # a task counts phrases after so many words, and again at the end
+SLICES = 256  # of a language's phrases, ranked apart first: its last task then ranks at most so many times the phrases asked for
 BREAK_HASH = np.uint64(xxhash.xxh64_intdigest(BREAK))
 
 
@@ -175,11 +176,11 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     # if a longer phrase is as frequent, so is one with a single word more
     inside = cuts.filter("k = size - 1 AND size > 2 AND l = a").select("lang", F.col("left").alias("phrase")).union(
         cuts.filter("k = 1 AND size > 2 AND r = a").select("lang", F.col("right").alias("phrase")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return (
-        best.join(inside.distinct(), ["lang", "phrase"], "left_anti").withColumn("rank", place).filter(F.col("rank") <= most)
-        .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-    )
+    kept = best.join(inside.distinct(), ["lang", "phrase"], "left_anti").withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+    for group in (["lang", "slice"], ["lang"]):  # the best of a language are among the best of its slices
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        kept = kept.withColumn("rank", place).filter(F.col("rank") <= most)
+    return kept.select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def corpus_collocations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -105,8 +105,10 @@ def best_phrases(rows, least, most):
     return sorted(out)
 
 
-def test_collocations(spark, monkeypatch):
+@pytest.mark.parametrize("slices", [2, 256])
+def test_collocations(spark, monkeypatch, slices):
     rng = random.Random(12)
+    monkeypatch.setattr(collocations, "SLICES", slices)
     monkeypatch.setattr(collocations, "WORDS_AT_ONCE", 500)
     rows = [(rng.choice(["en", "de", None]), " ".join(rng.choices(["Ab", "b", "c", "d\x01", "é"], k=60)).replace("b c", "b, c", 2)) for _ in range(150)]
     rows += [("en", "in spite of it all. In spite\tof it  all\nin spite of")] * 40 + [("en", None), (None, ""), ("fr", "?!")]
