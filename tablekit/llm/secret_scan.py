@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.key_filter import KeyFilter
 from tablekit.llm.storage import saved
 from tablekit.llm.trigrams import trigram_query
 from tablekit.sources.catalog import read_table
@@ -43,28 +44,32 @@ RULES = [
 BASE = 3  # the first rules, which are also counted
 
 
-def finder(rules: list[Rule], numbers: list[int]):
-    """Column function: matches of the rules of those numbers as ``[start, number, end]``, in characters."""
+def _expression(rule: Rule) -> re.Pattern[str]:
+    pattern = rule.pattern
+    if not rule.group and rule.least and pattern.endswith("]+"):
+        # a run of one class: asking for its least length at once skips the short ones
+        head = pattern[: pattern.rindex("[")]
+        pattern = f"{pattern[:-1]}{{{rule.least - len(head)},}}"
+    return re.compile(pattern, re.ASCII | (re.IGNORECASE if rule.any_case else 0))
+
+
+def finder(rules: list[Rule], indexed: list[int], suspects: KeyFilter | None):
+    """Column function of (text, key): every match as ``[start, rule number, end]``, in characters and in order.
+
+    The rules numbered in ``indexed`` only read texts whose key ``suspects`` may hold.
+    """
 
     @F.pandas_udf("array<array<long>>")
-    def find(texts: pd.Series) -> pd.Series:
-        compiled = []
-        for k in numbers:
-            rule = rules[k]
-            pattern = rule.pattern
-            if not rule.group and rule.least and pattern.endswith("]+"):
-                # a run of one class: asking for its least length at once skips the short ones
-                head = pattern[: pattern.rindex("[")]
-                pattern = f"{pattern[:-1]}{{{rule.least - len(head)},}}"
-            compiled.append((k, rule, re.compile(pattern, re.ASCII | (re.IGNORECASE if rule.any_case else 0))))
-
-        def of(text: str) -> list[list[int]]:
-            return [
-                [m.start(), k, m.end()] for k, rule, pattern in compiled for m in pattern.finditer(text)
+    def find(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        compiled = [(k, rule, _expression(rule)) for k, rule in enumerate(rules)]
+        everywhere = [c for c in compiled if c[0] not in indexed]
+        suspected = suspects.holds(keys.to_numpy("int64").view("uint64")) if suspects else [False] * len(texts)
+        return pd.Series([
+            sorted(
+                [m.start(), k, m.end()] for k, rule, pattern in (compiled if suspect else everywhere) for m in pattern.finditer(text)
                 if m.end(rule.group) - m.start(rule.group) >= rule.least
-            ]
-
-        return texts.map(of)
+            ) for text, suspect in zip(texts, suspected)
+        ], dtype=object)
 
     return find
 
@@ -82,30 +87,24 @@ def candidates(texts: DataFrame, rules: list[Rule], numbers: list[int]) -> DataF
              for j, alternative in enumerate(trigram_query(rules[k].pattern)) for t in sorted(alternative)]
     index = postings(texts, sorted({t for _, t, _ in asked}))
     queries = texts.sparkSession.createDataFrame(asked, "alternative string, trigram string, size int")
-    return saved(
+    return (
         index.join(F.broadcast(queries), "trigram")  # a few rows for each rule
         .groupBy("key", "alternative", "size").agg(F.count("*").alias("n")).filter("n = size")
-        .select("key").distinct(), "secret-candidates")
+        .select("key"))
 
 
 def scan(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """``doc_id`` and ``spans``: ``[start, rule number, end]`` of every match, in order.
 
-    Texts are known by their digest, so copies are verified once and rows may
-    lack or repeat an id. A null text reads as empty.
+    The candidates go into a filter of fixed size, and each text is verified
+    where it is read, so texts are never shuffled. A text that passes the filter by
+    chance is read in vain, which changes no result. Texts are known by a hash, so
+    rows may lack or repeat an id. A null text reads as empty.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.md5("text"))
-    everywhere = [k for k, rule in enumerate(rules) if frozenset() in trigram_query(rule.pattern)]
-    indexed = [k for k in range(len(rules)) if k not in everywhere]
-    found = texts.select("doc_id", "key", finder(rules, everywhere)("text").alias("spans"))
-    if not indexed:
-        return found.select("doc_id", F.sort_array("spans").alias("spans"))
-    verified = (
-        texts.join(candidates(texts, rules, indexed), "key", "left_semi")
-        .select("key", finder(rules, indexed)("text").alias("more")).filter(F.size("more") > 0).distinct()
-    )
-    both = F.concat("spans", F.coalesce("more", F.array().cast("array<array<bigint>>")))
-    return found.join(verified, "key", "left").select("doc_id", F.sort_array(both).alias("spans"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    indexed = [k for k, rule in enumerate(rules) if frozenset() not in trigram_query(rule.pattern)]
+    suspects = KeyFilter(candidates(texts, rules, indexed)) if indexed else None
+    return texts.select("doc_id", finder(rules, indexed, suspects)("text", "key").alias("spans"))
 
 
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
