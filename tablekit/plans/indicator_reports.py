@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,26 +12,40 @@ from tablekit.sources.catalog import checkpointed
 from tablekit.sources.html_tables import extract_cells, select_header_paths
 from tablekit.sources.region_lookup import ENTRY_SCHEMA, PAGE_SPELLINGS, flatten_payloads, remap_values
 
-ESTIMATE_PATH = ("World Bank[14]", "Estimate")
-ESTIMATE_YEAR_PATH = ("World Bank[14]", "Year")
+#: Header paths of the value and the year of each source on a page; those that estimate first, the preferred one at the top.
+SOURCES = {
+    "World Bank": (("World Bank[14]", "Estimate"), ("World Bank[14]", "Year")),
+    "United Nations": (("United Nations[15]", "Estimate"), ("United Nations[15]", "Year")),
+    "IMF": (I.GDP_PATH, I.YEAR_PATH),
+}
+FORECASTING = "IMF"
 POPULATION_SCHEMA = "array<struct<name: struct<common: string>, subregion: string, population: bigint>>"
 
 
-def forecasts_and_estimates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned forecasts, and cleaned estimates of the other source, from one parse of the newest good fetches.
+def values_by_source(pages: DataFrame, names: list[str]) -> dict[str, DataFrame]:
+    """Cleaned rows of each named source, from one parse of the newest good fetches.
 
     The wanted cells are saved once, so a bad number in a superseded fetch is
-    never cast. Each source's columns are picked on their own: a page that lacks those of one still gives the other.
+    never cast. Each source's columns are picked on their own: a page that lacks those of one still gives the others.
     """
     good = I.good_pages(pages)
-    sources = [[I.COUNTRY_PATH, I.GDP_PATH, I.YEAR_PATH], [I.COUNTRY_PATH, ESTIMATE_PATH, ESTIMATE_YEAR_PATH]]
-    wanted = [F.array(*map(F.lit, path)) for path in {p for paths in sources for p in paths}]
+    sources = {name: [I.COUNTRY_PATH, *SOURCES[name]] for name in names}
+    wanted = [F.array(*map(F.lit, path)) for path in {p for paths in sources.values() for p in paths}]
     cells = extract_cells(good).where(F.col("header").isin(wanted)).join(I.newest_good_fetch_ids(pages), "page_id", "left_semi")
     cells = checkpointed(cells)
-    forecasts, estimates = (
-        I.clean_rows(select_header_paths(cells, paths, ["Country", "GDP_text", "Year_text"]).join(good.select("page_id", "release"), "page_id"))
-        for paths in sources)
-    return forecasts, estimates
+    return {
+        name: I.clean_rows(select_header_paths(cells, paths, ["Country", "GDP_text", "Year_text"]).join(good.select("page_id", "release"), "page_id"))
+        for name, paths in sources.items()}
+
+
+def _unless_zero(name: str) -> Column:
+    return F.when(F.col(name) != 0, F.col(name))
+
+
+def forecasts_and_estimates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned forecasts, and cleaned estimates of the source that estimates first."""
+    values = values_by_source(pages, ["IMF", "World Bank"])
+    return values["IMF"], values["World Bank"]
 
 
 def forecast_accuracy(forecasts: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -39,7 +55,7 @@ def forecast_accuracy(forecasts: DataFrame, estimates: DataFrame) -> DataFrame:
     none is, so one estimate per territory and year suffices.
     """
     latest = estimates.groupBy("Country", "Year").agg(F.max(F.struct("release", "GDP")).alias("last"))
-    error = 100 * (F.col("forecast") - F.col("estimate")) / F.when(F.col("estimate") != 0, F.col("estimate"))
+    error = 100 * (F.col("forecast") - F.col("estimate")) / _unless_zero("estimate")
     return (
         forecasts.join(latest, ["Country", "Year"]).where(F.col("last.release") > F.col("release"))
         .select("release", "Country", "Year", F.col("GDP").alias("forecast"),
@@ -113,6 +129,25 @@ def lookup_gaps(territories: DataFrame, names: DataFrame) -> DataFrame:
     return gaps.join(best, "Country", "left")
 
 
+def yearly_series(values: DataFrame) -> DataFrame:
+    """One GDP value for each territory and year, out of all that the sources ever published for it.
+
+    ``values`` holds ``source, page_id, release, Country, GDP, Year``. Estimates go before
+    forecasts, then later releases before earlier ones, then sources in the order of ``SOURCES``.
+    ``published`` counts the values to choose from and ``spread_pct`` tells how far apart they
+    lie. ``growth_pct`` is null where the year before has no value.
+    """
+    rank = F.array_position(F.array(*map(F.lit, SOURCES)), F.col("source"))
+    order = F.struct(~F.col("source").isin(FORECASTING), "release", -rank, "page_id", "GDP")
+    chosen = values.where("Country IS NOT NULL").groupBy("Country", "Year").agg(
+        F.max_by(F.struct("GDP", "source", "release"), order).alias("best"),
+        F.count("*").alias("published"), F.min("GDP").alias("least"), F.max("GDP").alias("most"),
+    ).select("Country", "Year", "best.*", "published", (100 * (F.col("most") - F.col("least")) / _unless_zero("least")).alias("spread_pct"))
+    years = Window.partitionBy("Country").orderBy("Year")  # a row for each year
+    before = F.when(F.lag("Year").over(years) == F.col("Year") - 1, F.lag("GDP").over(years))
+    return chosen.withColumn("before", before).withColumn("growth_pct", 100 * (F.col("GDP") - F.col("before")) / _unless_zero("before")).drop("before")
+
+
 def gdp_forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far published GDP forecasts were from the estimates of later releases."""
     return forecast_accuracy(*forecasts_and_estimates(I.load_inputs(spark, base_dir)[0]))
@@ -136,3 +171,9 @@ def region_as_of_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     pages, payloads = I.load_inputs(spark, base_dir)
     rows = I.clean_rows(I.latest_text_rows(pages)).join(pages.select("page_id", F.col("fetched_at").alias("known_at")), "page_id")
     return regions_as_known(checkpointed(rows), dated_regions(payloads)).select("release", "page_id", "Country", "GDP", "Year", "Region", "region_fetched_at")
+
+
+def gdp_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The GDP of every territory year by year, with the best value that any source and release gives."""
+    values = values_by_source(I.load_inputs(spark, base_dir)[0], list(SOURCES))
+    return yearly_series(reduce(DataFrame.unionByName, [rows.withColumn("source", F.lit(name)) for name, rows in values.items()]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.hierarchy import totals_below
+from tablekit.operators.ranking import rank_in_group
 from tablekit.plans.store import distinct_invoices
 from tablekit.sources.catalog import checkpointed, folder_names, fresh_path, read_table
 
@@ -147,3 +148,52 @@ def bought_together(lines: DataFrame, parts: DataFrame, per_thousand: int = 4) -
 def parts_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """All sets of parts that are often ordered together."""
     return bought_together(read_table(spark, base_dir, "lineitem"), read_table(spark, base_dir, "part"))
+
+
+# --- customer segments --------------------------------------------------------------------
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH bought AS (
+    SELECT CustomerId, max(InvoiceDate)::DATE AS last_purchase, count(*) AS purchases, sum(Total) AS revenue
+    FROM (SELECT DISTINCT InvoiceId, CustomerId, InvoiceDate, Total FROM invoices)
+    GROUP BY CustomerId
+), scored AS (
+    SELECT *, (5 - 5 * (rank() OVER (ORDER BY last_purchase DESC) - 1) // count(*) OVER ())::INT AS recency,
+           (5 - 5 * (rank() OVER (ORDER BY purchases DESC) - 1) // count(*) OVER ())::INT AS frequency,
+           (5 - 5 * (rank() OVER (ORDER BY revenue DESC) - 1) // count(*) OVER ())::INT AS spending
+    FROM bought
+)
+SELECT *, CASE WHEN recency >= 4 AND frequency >= 4 AND spending >= 4 THEN 'best'
+               WHEN recency <= 2 AND (frequency >= 4 OR spending >= 4) THEN 'slipping away'
+               WHEN recency >= 4 AND frequency <= 2 THEN 'new'
+               WHEN recency <= 2 AND frequency <= 2 THEN 'lost'
+               ELSE 'regular' END AS segment
+FROM scored
+"""
+
+
+def segments(invoices: DataFrame) -> DataFrame:
+    """Every customer with an invoice, scored 1 to 5 on how recently, how often and for how much they bought.
+
+    A score tells in which fifth of the customers a value lies, 5 being the best;
+    equal values score alike. All three measures are ranked in one distributed sort.
+    """
+    bought = checkpointed(distinct_invoices(invoices, ["CustomerId", "InvoiceDate", "Total"]).groupBy("CustomerId").agg(
+        F.max("InvoiceDate").cast("date").alias("last_purchase"), F.count("*").alias("purchases"), F.sum("Total").alias("revenue")))
+    measures = {"recency": F.unix_date("last_purchase"), "frequency": F.col("purchases"), "spending": F.col("revenue")}
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("decimal(22,2)").alias("value")) for name, value in measures.items()])
+    ranked = rank_in_group(bought.select("CustomerId", F.inline(values)), ["measure"], "value", "place")
+    score = (5 - F.floor(5 * (F.col("place").cast("long") - 1) / bought.count())).cast("int")
+    scores = ranked.groupBy("CustomerId").agg(*[F.max(F.when(F.col("measure") == name, score)).alias(name) for name in measures])
+    recency, frequency, spending = map(F.col, measures)
+    segment = (
+        F.when((recency >= 4) & (frequency >= 4) & (spending >= 4), "best")
+        .when((recency <= 2) & ((frequency >= 4) | (spending >= 4)), "slipping away")
+        .when((recency >= 4) & (frequency <= 2), "new")
+        .when((recency <= 2) & (frequency <= 2), "lost").otherwise("regular"))
+    return bought.join(scores, "CustomerId").withColumn("segment", segment)
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers grouped by how recently, how often and for how much they bought."""
+    return segments(read_table(spark, base_dir, "invoices"))

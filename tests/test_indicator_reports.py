@@ -92,3 +92,26 @@ def test_region_as_of_fetch_keeps_every_cleaned_row(spark, data_root):
     pages, _ = I.load_inputs(spark, base)
     assert rows(got.select("page_id", "release", "Country", "GDP", "Year")) == rows(I.clean_rows(I.latest_text_rows(pages)))
     assert got.where("region_fetched_at IS NOT NULL").count() > 0
+
+
+def test_the_best_value_of_each_year(spark):
+    values = [
+        ("IMF", 1, "2024-10", "A", 10.0, 2022), ("United Nations", 1, "2023-04", "A", 8.0, 2022), ("World Bank", 1, "2023-04", "A", 9.0, 2022),  # estimates first
+        ("World Bank", 2, "2023-04", "A", 12.0, 2023), ("United Nations", 3, "2024-04", "A", 18.0, 2023),  # then the later release
+        ("IMF", 4, "2024-04", "A", 20.0, 2025), ("IMF", 4, "2024-10", "A", 30.0, 2025),  # no value for the year before
+        ("IMF", 4, "2024-10", "B", 0.0, 2021), ("IMF", 4, "2024-10", "B", 5.0, 2022), ("IMF", 4, "2024-10", None, 5.0, 2022)]
+    got = R.yearly_series(spark.createDataFrame(values, "source STRING, page_id BIGINT, release STRING, Country STRING, GDP DOUBLE, Year BIGINT"))
+    assert got.columns == ["Country", "Year", "GDP", "source", "release", "published", "spread_pct", "growth_pct"]
+    assert rows(got) == [
+        ("A", 2022, 9.0, "World Bank", "2023-04", 3, 25.0, None), ("A", 2023, 18.0, "United Nations", "2024-04", 2, 50.0, 100.0),
+        ("A", 2025, 30.0, "IMF", "2024-10", 2, 50.0, None),
+        ("B", 2021, 0.0, "IMF", "2024-10", 1, None, None), ("B", 2022, 5.0, "IMF", "2024-10", 1, 0.0, None)]
+
+
+def test_yearly_series_covers_every_published_year(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    got = R.gdp_yearly_series(spark, base)
+    published = [v.select("Country", "Year") for v in R.values_by_source(I.load_inputs(spark, base)[0], list(R.SOURCES)).values()]
+    every = published[0].union(published[1]).union(published[2]).where("Country IS NOT NULL")
+    assert rows(got.select("Country", "Year")) == rows(every.distinct())
+    assert got.agg(F.sum("published")).first()[0] == every.count()
