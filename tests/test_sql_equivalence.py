@@ -9,14 +9,14 @@ import os
 
 import pytest
 
-from tablekit.plans import sales_reports, store, store_changes, vehicles
+from tablekit.plans import composers, sales_reports, store, store_changes, vehicles
 from tablekit.streaming import event_sessions
 from tests.oracle import duck, spark_columns, spark_rows, sql_columns, sql_rows
 
 
 def _pairs():
     out = []
-    for mod in (store, store_changes, vehicles, sales_reports, event_sessions):
+    for mod in (store, store_changes, vehicles, sales_reports, composers, event_sessions):
         for attr in dir(mod):
             if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
