@@ -146,7 +146,8 @@ def learn_rules(
     ``labelled`` has the counts, ``id`` and ``junk`` (1 or 0). Rows whose hashed
     id is divisible by three are held back to prune and accept rules. A rule
     must cover ``min_covered`` of them with ``min_precision``, or learning ends;
-    no labelled rows or no junk give an empty list.
+    no labelled rows or no junk give an empty list. To stay readable, the list has at most
+    ``max_rules`` rules of ``max_conditions`` conditions; junk of further kinds stays.
     """
     rows = checkpointed(labelled.withColumn("held", F.pmod(F.xxhash64("id"), F.lit(3)) == 0).drop("id"))
     rules: list[list[Condition]] = []
