@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Stages write nothing
 themselves; the caller stores each result before the next stage reads it.
+
+A null text counts as empty, so the quality rules drop it. Rows without an id are
+judged by their own text; they lose no lines and are never dropped as near duplicates.
 """
 
 from __future__ import annotations
