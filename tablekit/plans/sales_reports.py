@@ -127,19 +127,48 @@ def customers_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- parts ordered together ---------------------------------------------------------------
 
 
+def frequent_pairs(baskets: DataFrame, least: int) -> DataFrame:
+    """``names`` (two, ascending) that at least ``least`` of the baskets' sorted ``items`` hold, and ``orders``, how many do."""
+    return _pairs(baskets).groupBy("names").agg(F.count("*").alias("orders")).where(F.col("orders") >= least)
+
+
+def _pairs(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("l_orderkey", "items", F.posexplode("items").alias("place", "first"))
+    return firsts.select("l_orderkey", "first", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("second")).select(
+        "l_orderkey", F.array("first", "second").alias("names"))
+
+
+def candidates_for_larger_sets(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The baskets cut down to ``items`` that may belong to a frequent set of three or more.
+
+    All pairs within such a set are frequent, so each of its names has two frequent partners in the basket.
+    """
+    ends = F.flatten(F.collect_list("names"))
+    met = _pairs(baskets).join(pairs.select("names"), "names").groupBy("l_orderkey").agg(ends.alias("ends")).where("size(ends) >= 6")
+    partners = lambda name: F.size(F.filter("ends", lambda end: end == name))
+    return met.select(F.filter(F.array_distinct("ends"), lambda name: partners(name) >= 2).alias("items")).where("size(items) >= 3")
+
+
 def bought_together(lines: DataFrame, parts: DataFrame, per_thousand: int = 4) -> DataFrame:
     """Sets of part names that at least ``per_thousand`` of 1000 orders hold together: ``names``, ``orders`` and ``lift``.
 
     ``lift`` is how much more often they are ordered together than their own shares would have it.
+    Names and pairs are counted directly; larger sets are searched in the few orders that can hold one.
     """
     names = parts.where("p_name IS NOT NULL").select(F.col("p_partkey").alias("l_partkey"), "p_name")
     baskets = checkpointed(lines.select("l_orderkey", "l_partkey").join(names, "l_partkey", "left").groupBy("l_orderkey").agg(F.collect_set("p_name").alias("items")))
     n = baskets.count()
-    least = -(-per_thousand * n // 1000)
-    found = FPGrowth(itemsCol="items", minSupport=max(0.0, (max(1, least) - 0.5) / max(1, n))).fit(baskets).freqItemsets
-    found = checkpointed(found.select(F.sort_array("items").alias("names"), F.col("freq").alias("orders")))
-    single = found.where("size(names) = 1").select(F.col("names")[0].alias("name"), (F.col("orders") / n).alias("share"))
-    by_chance = found.where("size(names) > 1").withColumn("name", F.explode("names")).join(single, "name").groupBy("names", "orders").agg(
+    least = max(1, -(-per_thousand * n // 1000))
+    single = checkpointed(baskets.select(F.explode("items").alias("name")).groupBy("name").agg(F.count("*").alias("orders")).where(F.col("orders") >= least))
+    common = single.agg(F.collect_list("name").alias("common"))  # few, as each takes its share of the orders
+    baskets = baskets.crossJoin(F.broadcast(common)).select("l_orderkey", F.sort_array(F.array_intersect("items", "common")).alias("items"))
+    pairs = checkpointed(frequent_pairs(baskets, least))
+    larger = checkpointed(candidates_for_larger_sets(baskets, pairs))
+    support = min(1.0, (least - 0.5) / max(1, larger.count()))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(larger).freqItemsets.where((F.size("items") > 2) & (F.col("freq") >= least))
+    found = pairs.union(checkpointed(found.select(F.sort_array("items").alias("names"), F.col("freq").alias("orders"))))
+    shares = single.select("name", (F.col("orders") / n).alias("share"))
+    by_chance = found.withColumn("name", F.explode("names")).join(shares, "name").groupBy("names", "orders").agg(
         F.sort_array(F.collect_list("share")).alias("shares"))
     product = F.aggregate("shares", F.lit(1.0), lambda a, b: a * b)
     return by_chance.select("names", "orders", (F.col("orders") / n / product).alias("lift"))

@@ -103,3 +103,16 @@ def test_orders_without_known_parts_still_count(spark):
     parts = spark.createDataFrame([(1, "nut"), (2, "bolt"), (3, "bolt"), (4, None)], "p_partkey long, p_name string")
     assert [(r.names, r.orders, r.lift) for r in R.bought_together(lines, parts).collect()] == [(["bolt", "nut"], 2, 2.0)]
     assert R.bought_together(lines.limit(0), parts).count() == 0
+
+
+def test_larger_sets_are_searched_only_where_they_can_be(spark):
+    orders = ["abc", "abcd", "ab", "cd", "ad", "e"]
+    baskets = spark.createDataFrame([(i, list(names)) for i, names in enumerate(orders)], "l_orderkey LONG, items ARRAY<STRING>")
+    pairs = R.frequent_pairs(baskets, 2)
+    assert {"".join(r.names): r.orders for r in pairs.collect()} == {"ab": 3, "ac": 2, "bc": 2, "ad": 2, "cd": 2}
+    larger = R.candidates_for_larger_sets(baskets, pairs)
+    assert sorted("".join(sorted(r["items"])) for r in larger.collect()) == ["abc", "abcd"]
+    lines = baskets.select("l_orderkey", F.explode("items").alias("l_partkey"))
+    parts = lines.select(F.col("l_partkey").alias("p_partkey"), F.col("l_partkey").alias("p_name")).distinct()
+    got = {"".join(r.names): r.orders for r in R.bought_together(lines, parts, per_thousand=300).collect()}
+    assert got == {"ab": 3, "ac": 2, "bc": 2, "ad": 2, "cd": 2, "abc": 2}
