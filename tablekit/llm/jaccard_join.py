@@ -101,18 +101,24 @@ def sketches():
 
     @F.pandas_udf("n long, node binary, offers binary")
     def of(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t) for t in texts]
-        return pd.DataFrame({
-            "n": list(map(len, sets)), "node": [_digest(s) if len(s) else None for s in sets], "offers": [offers(s).tobytes() for s in sets]})
+        rows = [(len(s), _digest(s) if len(s) else None, offers(s).tobytes()) for s in map(shingle_set, texts)]
+        return pd.DataFrame(rows, columns=["n", "node", "offers"])
 
     return of
 
 
+def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches cut into parts of 1000 rows, as each row may turn into hundreds of offers or shingles."""
+    for batch in batches:
+        for begin in range(0, len(batch), 1000):
+            yield batch.iloc[begin : begin + 1000]
+
+
 def exploded(prints: DataFrame, keep: KeyFilter | None = None) -> DataFrame:
     """``key`` and ``n`` of all offers, or ``key`` and ``node`` of those that a filter lets pass."""
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in parts(batches):
             lists = [np.frombuffer(x, dtype=np.uint64) for x in batch["offers"]]
             keys = np.concatenate([np.zeros(0, dtype=np.uint64), *lists])
             if keep is None:
@@ -145,7 +151,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
-        for batch in batches:
+        for batch in parts(batches):
             found = []
             for text in batch["text"]:
                 shingles = shingle_set(text)
@@ -181,7 +187,7 @@ def short_sketches(sets: DataFrame) -> DataFrame:
     """
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for node, shingles in zip(batch["node"], batch["shingles"]):
                 for band in bands(len(shingles)):

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablekit.llm import collocations, filter_audit, jaccard_join
@@ -170,3 +171,10 @@ def test_filter_masks_of_rows_without_an_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "en", "x"), (2, "en", "x"), (2, "en", "x"), (3, None, "x"), (None, None, None)], "doc_id long, lang string, text string")
     got = sorted(((r.doc_id, r.part, bool(r.mask & filter_audit.REPEATED), r.n) for r in filter_audit.masks(docs).collect()), key=str)
     assert got == [(2, "en", False, 2), (3, "", True, 1), (None, "", False, 1), (None, "en", False, 1)]
+
+
+def test_batches_of_documents_are_handled_in_parts():
+    batch = pd.DataFrame({"node": range(2_500)})
+    cut = list(jaccard_join.parts(iter([batch, batch[:0], batch[:3]])))
+    assert [len(part) for part in cut] == [1000, 1000, 500, 3]
+    assert pd.concat(cut)["node"].tolist() == [*range(2_500), 0, 1, 2]
