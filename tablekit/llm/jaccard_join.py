@@ -21,7 +21,8 @@ candidates. What is left meets by part and is verified on the full sets.
 shares a part, documents are first compared with one of them only, which connects
 most near copies. Those still in different components afterwards are compared by
 short sketches of a few bits for each shingle, block by block where they are stored,
-and only pairs whose sketches differ in few enough bits become rows.
+and only pairs whose sketches differ in few enough bits become rows. A pair that
+shares several parts becomes a row under the first of them.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ from tablekit.sources.catalog import read_table
 SIZE = 5
 SIMILAR = 80  # per cent
 ROUNDS = 2
+KEYS_KNOWN = 16  # of a node, by which pairs are known that meet under several keys
 
 _known = WordHashes()
 
@@ -199,29 +201,41 @@ def short_sketches(sets: DataFrame) -> DataFrame:
     return sets.mapInPandas(of, "node binary, band int, size long, bits binary")
 
 
-def _close(node: np.ndarray, root: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-    """Pairs of one cell from different components whose sketches allow a link."""
-    table = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(node), -1)
+def _close(key: int, within: bool, own: np.ndarray, node: np.ndarray, root: np.ndarray, sizes: np.ndarray, bits: np.ndarray, known: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Pairs of one cell from different components whose sketches allow a link and that share no known key before this one.
+
+    Pairs are looked for ``within`` a block or else between the cell's two blocks.
+    """
     number: dict[bytes, int] = {}
     of = np.array([number.setdefault(r, len(number)) for r in root])
-    for i in range(len(node) - 1 if len(number) > 1 else 0):
-        differing = np.bitwise_count(table[i + 1 :] ^ table[i]).sum(axis=1, dtype=np.int64)
-        for j in np.flatnonzero((9 * differing <= sizes[i + 1 :] + sizes[i]) & (of[i + 1 :] != of[i])).tolist():
-            yield node[i], node[i + 1 + j]
+    if len(number) == 1:
+        return
+    table = np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(node), -1)
+    before = [{k for k in keys.tolist() if k < key} for keys in known]
+    for i in range(len(node) - 1):
+        apart = (of[i + 1 :] != of[i]) & (within | (own[i + 1 :] != own[i]))
+        others = np.flatnonzero(apart) + i + 1
+        differing = np.bitwise_count(table[others] ^ table[i]).sum(axis=1, dtype=np.int64)
+        for j in others[9 * differing <= sizes[others] + sizes[i]].tolist():
+            if before[i].isdisjoint(before[j]):
+                yield node[i], node[j]
 
 
 def close_pairs(apart: DataFrame, sketches: DataFrame, block: int = 1000) -> DataFrame:
     """Pairs (``a``, ``b``) that share a key, are in different components and may link by their sketches.
 
     The rows of a key are dealt into blocks and every two blocks are a cell of
-    their own, so a task never holds more than two blocks of a key.
+    their own, so a task never holds more than two blocks of a key. Near copies
+    share many keys. Each row brings the least keys of its node, so that a pair
+    is left to the least key that both are known to have.
     """
     blocks = F.ceil(F.col("held") / block).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    known = apart.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("key")), 1, KEYS_KNOWN).alias("known"))
     rows = (
-        apart.withColumn("band", F.col("key").bitwiseAND(F.lit(63)).cast("int")).join(sketches, ["node", "band"])
+        apart.withColumn("band", F.col("key").bitwiseAND(F.lit(63)).cast("int")).join(sketches.join(known, "node"), ["node", "band"])
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root", "size", "bits")
+        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "size", "bits", "known")
     )
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,8 +248,11 @@ def close_pairs(apart: DataFrame, sketches: DataFrame, block: int = 1000) -> Dat
             edges = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()]
             if batch is None:
                 edges.append(len(whole))
-            node, root, sizes, bits = (whole[c].to_numpy() for c in ("node", "root", "size", "bits"))
-            found = [pair for a, b in zip(edges, edges[1:]) for pair in _close(node[a:b], root[a:b], sizes[a:b], bits[a:b])]
+            columns = [whole[c].to_numpy() for c in ("own", "node", "root", "size", "bits", "known")]
+            found = [
+                pair for a, b in zip(edges, edges[1:])
+                for pair in _close(int(cell[a, 0]), cell[a, 1] == cell[a, 2], *(c[a:b] for c in columns))
+            ]
             begun = whole.iloc[edges[-1] :]  # the last cell may go on in the next batch
             yield pd.DataFrame(found, columns=["a", "b"], dtype=object)
 

@@ -85,6 +85,18 @@ def test_linked_sets_share_enough_offers():
         assert any(found >= jaccard_join.spare_offers(band) for band, found in bands.items()), (len(a), len(b), both)
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_near_copies_that_share_many_keys_are_paired_once(spark, block):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 60)
+    copies = [(bytes([i]), [*base[1:].tolist(), i]) for i in range(12)]
+    sets = spark.createDataFrame(copies, "node binary, shingles array<long>")
+    keys = [int(k) * 64 + 5 for k in rng.integers(-(2**40), 2**40, 40)]
+    apart = spark.createDataFrame([(k, node, node, 12) for k in keys for node, _ in copies], "key long, node binary, root binary, held long")
+    pairs = [(bytes(r.a), bytes(r.b)) for r in jaccard_join.close_pairs(apart, jaccard_join.short_sketches(sets), block).collect()]
+    assert sorted(pairs) == [(bytes([i]), bytes([j])) for i in range(12) for j in range(i + 1, 12)]
+
+
 def best_phrases(rows, least, most):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
